@@ -328,3 +328,5 @@ FROM (SELECT ID, CATEGORY, SUBCATEGORY, PRODUCT_NAME, BRAND, REGULAR_PRICE, SALE
       FROM grocery_products WHERE ID IS NOT NULL GROUP BY ALL)
 GROUP BY ID HAVING sum(n) > 1
 """
+
+STORE_BRAND_SHARE_STREAM_SQL = STORE_BRAND_SHARE_SQL.replace("'store_brand' AS brand_class, ", "")
