@@ -82,17 +82,17 @@ def label_when(cond: Column, yes, no, keep_null: bool = False) -> Column:
 def parse_percent(c: Column | str) -> Column:
     """``'56 %'`` -> 56 as int; anything that is not an integer gives NULL."""
     digits = strip_text(F.regexp_replace(_col(c), "%", ""))
-    return F.try_cast(digits, "int")
+    return digits.try_cast("int")
 
 
 def parse_currency(c: Column | str) -> Column:
     """Remove ``$`` and read a number; thousands commas or other text give NULL."""
-    return F.try_cast(strip_text(F.regexp_replace(_col(c), r"\$", "")), "double")
+    return strip_text(F.regexp_replace(_col(c), r"\$", "")).try_cast("double")
 
 
 def extract_number(c: Column | str, default: float | None = 0.0) -> Column:
     """Delete everything but digits and dots and read a number; unparsable gives ``default``."""
-    num = F.try_cast(F.regexp_replace(_col(c), r"[^0-9.]", ""), "double")
+    num = F.regexp_replace(_col(c), r"[^0-9.]", "").try_cast("double")
     return num if default is None else F.coalesce(num, F.lit(float(default)))
 
 

@@ -60,7 +60,7 @@ def scan_csv_nulls(
         if isinstance(f.dataType, T.StringType):
             cols.append(cleaned.alias(f.name))
         else:
-            cols.append(F.try_cast(cleaned, f.dataType).alias(f.name))
+            cols.append(cleaned.try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 
 
