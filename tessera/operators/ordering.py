@@ -177,3 +177,35 @@ def top_groups(df: DataFrame, keys: Sequence[str], agg: Column, k: int, tie_keys
     grouped = df.groupBy(*[_c(c) for c in keys]).agg(agg)
     order = [F.col("value").desc_nulls_last()] + ([_c(c).asc_nulls_last() for c in keys] if tie_keys else [])
     return _numbered_small(grouped.orderBy(*order).limit(k), order, "rank")
+
+
+def cumulative_sums(
+    df: DataFrame, order: Sequence[tuple[str, bool]], cols: Sequence[str], prefix: str = "cum_"
+) -> DataFrame:
+    """Running sums of ``cols`` over the whole table in ``order`` (rows up to and including each row).
+
+    A window ordered over the whole table would run in one task. Instead the
+    rows are range-partitioned on the order, each range is summed on its
+    own, and each range adds the totals of the ranges before it. Those
+    offsets are one number per range and column, so only
+    ``spark.sql.shuffle.partitions`` values reach the driver. Ties in the
+    order must not span rows (aggregate to distinct order values first).
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spec = order_spec(order)
+    ranged = df.repartitionByRange(parts, *spec).withColumn("__range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    totals = ranged.groupBy("__range").agg(*[F.sum(_c(c)).alias(c) for c in cols]).collect()
+    running = {c: 0 for c in cols}
+    offsets: dict[str, list] = {c: [] for c in cols}
+    for row in sorted(totals, key=lambda r: r["__range"]):
+        for c in cols:
+            offsets[c] += [F.lit(row["__range"]), F.lit(running[c])]
+            running[c] += row[c] or 0
+    within = Window.partitionBy("__range").orderBy(*spec).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged
+    for c in cols:
+        offset = F.coalesce(F.create_map(*offsets[c])[F.col("__range")], F.lit(0)) if offsets[c] else F.lit(0)
+        out = out.withColumn(f"{prefix}{c}", F.sum(_c(c)).over(within) + offset)
+    return out.drop("__range")
