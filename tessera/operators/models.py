@@ -85,6 +85,47 @@ def gram_moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
     return Moments(list(features), int(r["n"]), sums, cross)
 
 
+# Up to this many features the Gram matrix is one SQL aggregate; wider sets
+# sum per-partition NumPy products instead (the aggregate would need one
+# expression per feature pair).
+SQL_GRAM_FEATURES = 24
+
+
+def gram_moments_wide(df: DataFrame, features: Sequence[str], label: str) -> Moments:
+    """Sums and cross-products over complete rows for many features.
+
+    Each Arrow batch contributes ``[1, x, y]^T [1, x, y]`` computed with NumPy
+    inside its task; the batch matrices are flattened and summed element-wise
+    by Spark, so only one matrix reaches the driver.
+    """
+    cols = [*features, label]
+    m = len(cols) + 1
+    rows = complete_rows(df, features, label).select(*[_c(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+
+    def batch_products(batches):
+        import pandas as pd
+
+        for b in batches:
+            x = np.column_stack([np.ones(len(b)), b.to_numpy(dtype=float)])
+            yield pd.DataFrame({"g": [(x.T @ x).ravel()]})
+
+    parts = rows.mapInPandas(batch_products, "g array<double>")
+    summed = parts.select(F.posexplode("g").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
+    flat = np.zeros(m * m)
+    for r in summed:
+        flat[r["i"]] = r["v"]
+    g = flat.reshape(m, m)
+    n = int(round(g[0, 0]))
+    return Moments(list(features), n, g[0, 1:].copy(), g[1:, 1:].copy())
+
+
+def moments_for(df: DataFrame, features: Sequence[str], label: str) -> Moments:
+    """:func:`gram_moments` for a few features, :func:`gram_moments_wide` for many."""
+    if len(features) <= SQL_GRAM_FEATURES:
+        return gram_moments(df, features, label)
+    return gram_moments_wide(df, features, label)
+
+
 def kept_terms(centred: np.ndarray, candidates: Sequence[int]) -> list[int]:
     """Indices of ``candidates`` (in order) that are not linear combinations of earlier kept ones."""
     kept: list[int] = []
@@ -230,24 +271,41 @@ def aic(moments: Moments, features: Sequence[str]) -> tuple[float, int]:
 def backward_selection(moments: Moments, features: Sequence[str] | None = None) -> list[tuple]:
     """Drop one feature at a time while AIC falls; ``(step, removed, features_left, aic)`` per step.
 
-    Each candidate model is scored from the Gram matrix; the data is not read again.
+    Each step inverts the current model's centred Gram matrix once; removing
+    feature j then raises the residual sum of squares by ``beta_j^2 / inv_jj``,
+    so every candidate is scored without another solve or another pass over
+    the data. Collinear features do not change the fit, so removing one never
+    lowers AIC and they stay.
     """
-    current = list(features if features is not None else moments.features)
-    score, _ = aic(moments, current)
-    steps = [(0, None, len(current), score)]
+    names = moments.features
+    current = list(features if features is not None else names)
+    centred = moments.centred()
+    y = len(names)
+    n = moments.n
+
+    def aic_of(rss: float, k: int) -> float:
+        return (n * math.log(rss / n) if rss > 0 else float("-inf")) + 2 * k
+
+    kept = kept_terms(centred, [names.index(f) for f in current])
+    rss, beta = _rss(centred, kept, y)
+    score = aic_of(rss, len(kept) + 1)
+    steps = [(0, None, len(current), float(score))]
     step = 0
-    while current:
+    while kept:
+        inv = np.linalg.inv(centred[np.ix_(kept, kept)])
         trials = []
-        for f in current:
-            rest = [c for c in current if c != f]
-            trials.append((aic(moments, rest)[0], current.index(f), f))
+        for pos, j in enumerate(kept):
+            trial_rss = rss + beta[pos] ** 2 / inv[pos, pos]
+            trials.append((aic_of(trial_rss, len(kept)), current.index(names[j]), j))
         best_aic, _, best = min(trials)
         if best_aic >= score:
             break
-        current.remove(best)
-        score = best_aic
+        current.remove(names[best])
+        kept = kept_terms(centred, [names.index(f) for f in current])
+        rss, beta = _rss(centred, kept, y)
+        score = aic_of(rss, len(kept) + 1)
         step += 1
-        steps.append((step, best, len(current), score))
+        steps.append((step, names[best], len(current), float(score)))
     return steps
 
 
