@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -57,6 +58,8 @@ def same_rows(a, b) -> bool:
 def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{base_dir}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
