@@ -12,8 +12,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space, including tabs and non-breaking spaces, at either end.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space removed from both ends of text: ASCII blanks and controls
+# (tab, line feed, vertical tab, form feed, carriage return) and every Unicode
+# space separator (no-break space, en and em spaces, thin spaces, ideographic
+# space and the line and paragraph separators).
+WHITE_SPACE = (
+    " \t\n\u000b\f\r"
+    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text that stands for a missing value in the raw hospital extracts.
 MISSING_TOKENS = ("?", "NA")
@@ -26,9 +33,11 @@ def _col(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Remove surrounding white space (blanks, tabs, any Unicode space).
 
-    ``trim`` only removes the blank character, so a leading tab would survive it.
+    ``trim`` only removes the blank character, so a leading tab would survive
+    it; ``btrim`` with the explicit character set removes them all without a
+    regular expression.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -18,7 +18,7 @@ that table:
 
 Every result is a ``groupBy`` over the cleaned table (partial aggregation
 before the shuffle) or a join of it with a handful of keys; the fill values
-are single scalars computed in one pass each.
+are scalars computed together in one aggregate.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bin_intervals, blank_to_null, extract_number, parse_currency
-from tessera.operators.aggregates import column_mode
-from tessera.operators.cleaning import fill_values_mean
 from tessera.operators.statistics import approx_quantiles, geo_clusters, geo_points, trendline
 from tessera.sources import read_table
 from tessera.sources.tables import work_dir, write_table
@@ -94,8 +92,14 @@ def household_table(households: DataFrame, consumers: DataFrame) -> DataFrame:
     hh = _blank_text_to_null(households)
     cp = _blank_text_to_null(consumers)
     joined = hh.join(cp, "tmpID", "left").withColumn("home_value", parse_currency("EstHomeValue"))
-    modes = column_mode(joined, MODE_FILLED)
-    means = fill_values_mean(joined, MEAN_FILLED)
+    # One pass for all fill values; each mode keeps one counter per distinct
+    # value of a low-cardinality attribute (ties go to the smallest value).
+    fill = joined.agg(
+        *[F.mode(_c(c), True).alias(c) for c in MODE_FILLED],
+        *[F.avg(_c(c)).alias(c) for c in MEAN_FILLED],
+    ).first()
+    modes = {c: fill[c] for c in MODE_FILLED}
+    means = {c: fill[c] for c in MEAN_FILLED}
     filled = joined.withColumns(
         {
             **{c: F.coalesce(_c(c), F.lit(modes[c])) for c in MODE_FILLED},

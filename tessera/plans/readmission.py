@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import missing_text_to_null
-from tessera.operators.aggregates import column_mode
 from tessera.operators.ordering import head_tail, slice_rows, take_positions
 from tessera.operators.profiling import (
     constant_columns,
@@ -53,7 +52,7 @@ from tessera.operators.statistics import (
     pair_panels,
 )
 from tessera.sources import read_table
-from tessera.sources.tables import run_dir, work_dir, write_table
+from tessera.sources.tables import work_dir, write_table
 
 KEY = "tmpID"
 
@@ -147,17 +146,30 @@ def readmission_table(
 ) -> DataFrame:
     """The cleaned readmission table: joined extracts, sparse columns dropped, modes filled from training rows.
 
-    The joined rows feed three passes (sparse report, modes, output), so they
-    are stored once - at ``store`` when given, else with ``checkpoint()``
-    into the session's checkpoint folder - instead of re-running the joins.
+    One aggregate over the joined training rows yields every column's missing
+    fraction and the fill values. ``mode(..., deterministic=True)`` keeps one
+    counter per distinct value (ties go to the smallest), which is bounded
+    for these categorical codes and descriptions. The joined rows are read
+    twice (statistics, then output), so they are persisted - or, with
+    ``store``, written there and read back, which also cuts the lineage.
     """
     joined = joined_extracts(encounters, meds, patients)
-    joined = write_table(joined, store) if store else joined.checkpoint(eager=True)
-    sparse = [r["column_name"] for r in sparse_column_report(joined).collect() if r["sparse"]]
+    joined = write_table(joined, store) if store else joined.persist()
     train = joined.where(F.col("dataset") == "train")
-    fill_cols = [c for c in MODE_FILLED if c not in sparse]
-    modes = column_mode(train, fill_cols)
-    fills = {c: F.coalesce(_c(c), F.lit(modes[c])) for c in fill_cols if modes[c] is not None}
+    cols = [c for c in joined.columns if c != KEY]
+    fill_cols = [c for c in MODE_FILLED if c in joined.columns]
+    stats = train.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.mode(_c(c), True).alias(f"m{i}") for i, c in enumerate(fill_cols)],
+    ).first()
+    rows = stats["__rows"]
+    sparse = [c for i, c in enumerate(cols) if rows and stats[f"n{i}"] / rows > SPARSE_LIMIT]
+    fills = {
+        c: F.coalesce(_c(c), F.lit(stats[f"m{i}"]))
+        for i, c in enumerate(fill_cols)
+        if c not in sparse and stats[f"m{i}"] is not None
+    }
     return joined.drop(*sparse).withColumns(fills)
 
 
@@ -372,14 +384,7 @@ def source_schema_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def readmission_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the readmission table, write it to the shared work folder and return the stored rows."""
-    joined_store = run_dir(spark, "readmission", "joined")
-    table = readmission_table(
-        _enc(spark, base_dir),
-        read_table(spark, base_dir, "encounter_meds"),
-        read_table(spark, base_dir, "patients"),
-        store=joined_store,
-    )
-    return write_table(table, work_dir(spark, "readmission", "readmission_table"))
+    return write_table(_table(spark, base_dir), work_dir(spark, "readmission", "readmission_table"))
 
 
 def sparse_column_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
