@@ -126,20 +126,34 @@ def moments_for(df: DataFrame, features: Sequence[str], label: str) -> Moments:
     return gram_moments_wide(df, features, label)
 
 
+def sweep(a: np.ndarray, k: int) -> None:
+    """Sweep the symmetric matrix ``a`` on pivot ``k`` in place (a second sweep on ``k`` undoes it).
+
+    After sweeping the feature pivots of a centred cross-product matrix, the
+    label's diagonal entry is the residual sum of squares, the label column
+    holds the coefficients, the swept block holds minus the inverse, and an
+    unswept feature's diagonal entry is what is left of its sum of squares
+    after the swept features.
+    """
+    d = a[k, k]
+    col = a[:, k].copy()
+    a -= np.outer(col, col) / d
+    a[:, k] = col / d
+    a[k, :] = col / d
+    a[k, k] = -1.0 / d
+
+
+def _is_free(a: np.ndarray, original: np.ndarray, j: int) -> bool:
+    return original[j, j] > 0 and a[j, j] > ALIAS_TOLERANCE * original[j, j]
+
+
 def kept_terms(centred: np.ndarray, candidates: Sequence[int]) -> list[int]:
     """Indices of ``candidates`` (in order) that are not linear combinations of earlier kept ones."""
+    a = centred.copy()
     kept: list[int] = []
     for j in candidates:
-        own = centred[j, j]
-        if own <= 0:
-            continue
-        if kept:
-            s = centred[np.ix_(kept, kept)]
-            v = centred[kept, j]
-            resid = own - v @ np.linalg.solve(s, v)
-        else:
-            resid = own
-        if resid > ALIAS_TOLERANCE * own:
+        if _is_free(a, centred, j):
+            sweep(a, j)
             kept.append(j)
     return kept
 
@@ -271,39 +285,50 @@ def aic(moments: Moments, features: Sequence[str]) -> tuple[float, int]:
 def backward_selection(moments: Moments, features: Sequence[str] | None = None) -> list[tuple]:
     """Drop one feature at a time while AIC falls; ``(step, removed, features_left, aic)`` per step.
 
-    Each step inverts the current model's centred Gram matrix once; removing
-    feature j then raises the residual sum of squares by ``beta_j^2 / inv_jj``,
-    so every candidate is scored without another solve or another pass over
-    the data. Collinear features do not change the fit, so removing one never
-    lowers AIC and they stay.
+    The centred Gram matrix is swept on the model's features once. Removing
+    swept feature j raises the residual sum of squares by
+    ``beta_j^2 / inv_jj``, read off the swept matrix, so every candidate is
+    scored in constant time; the chosen removal is one more sweep. Collinear
+    features do not change the fit, so removing one never lowers AIC; a
+    collinear feature that becomes free after a removal joins the model.
+    The data is not read again.
     """
     names = moments.features
     current = list(features if features is not None else names)
     centred = moments.centred()
     y = len(names)
     n = moments.n
+    a = centred.copy()
+    kept: list[int] = []
+    for f in current:
+        j = names.index(f)
+        if _is_free(a, centred, j):
+            sweep(a, j)
+            kept.append(j)
 
     def aic_of(rss: float, k: int) -> float:
         return (n * math.log(rss / n) if rss > 0 else float("-inf")) + 2 * k
 
-    kept = kept_terms(centred, [names.index(f) for f in current])
-    rss, beta = _rss(centred, kept, y)
-    score = aic_of(rss, len(kept) + 1)
+    score = aic_of(max(a[y, y], 0.0), len(kept) + 1)
     steps = [(0, None, len(current), float(score))]
     step = 0
     while kept:
-        inv = np.linalg.inv(centred[np.ix_(kept, kept)])
         trials = []
-        for pos, j in enumerate(kept):
-            trial_rss = rss + beta[pos] ** 2 / inv[pos, pos]
+        for j in kept:
+            trial_rss = max(a[y, y] + a[j, y] ** 2 / -a[j, j], 0.0)
             trials.append((aic_of(trial_rss, len(kept)), current.index(names[j]), j))
         best_aic, _, best = min(trials)
         if best_aic >= score:
             break
+        sweep(a, best)
+        kept.remove(best)
         current.remove(names[best])
-        kept = kept_terms(centred, [names.index(f) for f in current])
-        rss, beta = _rss(centred, kept, y)
-        score = aic_of(rss, len(kept) + 1)
+        for f in current:
+            j = names.index(f)
+            if j not in kept and _is_free(a, centred, j):
+                sweep(a, j)
+                kept.append(j)
+        score = aic_of(max(a[y, y], 0.0), len(kept) + 1)
         step += 1
         steps.append((step, names[best], len(current), float(score)))
     return steps

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import cut_lineage
+
 # Offsets and value tables at or below this many rows are broadcast; the size
 # is checked before the hint is given.
 BROADCAST_ROWS = 1_000_000
@@ -99,7 +101,7 @@ def number_rows(
         tagged.write.mode("overwrite").parquet(store)
         tagged = spark.read.parquet(store)
     else:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = cut_lineage(tagged)
     part = (F.col("__rid") / F.lit(1 << 33)).cast("long")
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
@@ -195,7 +197,7 @@ def cumulative_sums(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spec = order_spec(order)
     ranged = df.repartitionByRange(parts, *spec).withColumn("__range", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = cut_lineage(ranged)
     totals = ranged.groupBy("__range").agg(*[F.sum(_c(c)).alias(c) for c in cols]).collect()
     running = {c: 0 for c in cols}
     offsets: dict[str, list] = {c: [] for c in cols}

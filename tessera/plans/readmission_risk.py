@@ -47,7 +47,7 @@ from tessera.operators.models import (
 )
 from tessera.plans.readmission import KEY, clean_missing_text, distinct_key_counts, modelling_rows
 from tessera.sources import read_table, sink_csv
-from tessera.sources.tables import work_dir
+from tessera.sources.tables import cut_lineage, work_dir
 
 LABEL = "y"
 
@@ -319,7 +319,7 @@ def readmission_model_roc_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def readmission_top_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top-risk cohort; its ids and scores are also exported as CSV to the shared work folder."""
-    cohort = top_risk(_rows(spark, base_dir)).checkpoint(eager=True)
+    cohort = cut_lineage(top_risk(_rows(spark, base_dir)))
     export_scores(cohort, work_dir(spark, "readmission", "top_risk_scores_csv"))
     return cohort
 

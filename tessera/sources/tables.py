@@ -8,6 +8,7 @@ they survive the loss of any executor and are visible to every node.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,25 +90,42 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs under the shared folder named by ``spark.checkpoint.dir``.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and stored results, from ``spark.checkpoint.dir``.
 
-    The setting is read from the session; if it is missing, the SparkContext's
-    checkpoint directory is used. Without either the job cannot persist
-    results safely on a cluster, so this raises instead of using a local path.
+    The setting is read from the session (or the SparkContext's checkpoint
+    directory). When neither is set and Spark runs in local mode, a fresh
+    scratch folder on this machine - the only machine - is used. On a
+    cluster without the setting this raises, since a machine-local folder
+    would not survive the loss of an executor.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            try:
+                root = spark.conf.get("spark.checkpoint.dir")
+            except Exception:
+                root = None
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
+    return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` reliably under the checkpoint folder and continue from the stored rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for job outputs under the shared checkpoint folder (see :func:`checkpoint_root`)."""
+    root = checkpoint_root(spark)
     return "/".join([root.rstrip("/"), "tessera", *parts])
 
 
