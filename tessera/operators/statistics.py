@@ -172,9 +172,17 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     middle value for odd n); whiskers are the most extreme values within 1.5
     hinge spreads; ``outliers`` counts values beyond them. Three aggregate
     passes: counts, the exact order statistics at the needed ranks, then the
-    whisker extremes and outlier counts.
+    whisker extremes together with the outlier counts.
     """
     cols = list(cols)
+    df = df.select(*[_c(c) for c in cols]).persist()
+    try:
+        return _box_stats(df, cols)
+    finally:
+        df.unpersist()
+
+
+def _box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = df.agg(*[F.count(_c(c)).alias(c) for c in cols]).first()
     aggs = []
     for i, c in enumerate(cols):
@@ -194,6 +202,8 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             pc = F.percentile(x, F.array(F.lit(p[0]), F.lit(p[1])))
             aggs.append(((pc[0] + pc[1]) / 2).alias(f"{i}__{q}"))
     hinges = df.agg(*aggs).first()
+    # Values beyond a whisker are exactly those beyond its fence (the whisker is
+    # the most extreme value inside the fence), so one aggregate gives both.
     aggs2 = []
     for i, c in enumerate(cols):
         x = _c(c).cast("double")
@@ -207,27 +217,20 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         aggs2 += [
             F.min(F.when(x >= F.lit(lo_fence), x)).alias(f"{i}__lw"),
             F.max(F.when(x <= F.lit(hi_fence), x)).alias(f"{i}__uw"),
+            F.count_if((x < F.lit(lo_fence)) | (x > F.lit(hi_fence))).alias(f"{i}__out"),
         ]
-    whisk = df.agg(*aggs2).first() if aggs2 else None
-    aggs3 = []
-    for i, c in enumerate(cols):
-        x = _c(c).cast("double")
-        lw, uw = whisk[f"{i}__lw"], whisk[f"{i}__uw"]
-        if lw is None:
-            aggs3.append(F.lit(0).cast("bigint").alias(f"{i}__out"))
-        else:
-            aggs3.append(F.count_if((x < F.lit(lw)) | (x > F.lit(uw))).alias(f"{i}__out"))
-    outs = df.agg(*aggs3).first()
+    whisk = outs = df.agg(*aggs2).first()
     rows = [
         (c, whisk[f"{i}__lw"], hinges[f"{i}__lh"], hinges[f"{i}__med"], hinges[f"{i}__uh"], whisk[f"{i}__uw"],
          outs[f"{i}__out"])
         for i, c in enumerate(cols)
     ]
-    return df.sparkSession.createDataFrame(
+    out = df.sparkSession.createDataFrame(
         rows,
         "column_name string, lower_whisker double, lower_hinge double, median double, upper_hinge double, "
         "upper_whisker double, outliers bigint",
     )
+    return out
 
 
 def density_by_group(df: DataFrame, col: str, by: str, points: int = 512) -> DataFrame:

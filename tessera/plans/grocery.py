@@ -330,3 +330,21 @@ GROUP BY ID HAVING sum(n) > 1
 """
 
 STORE_BRAND_SHARE_STREAM_SQL = STORE_BRAND_SHARE_SQL.replace("'store_brand' AS brand_class, ", "")
+
+# Catalogue columns in stored order, and which of them hold text.
+_CATALOGUE_COLUMNS = (
+    ("ID", False), ("CATEGORY", True), ("SUBCATEGORY", True), ("PRODUCT_NAME", True), ("BRAND", True),
+    ("REGULAR_PRICE", False), ("SALE_PRICE", False), ("PRICE_UNIT", True), ("SCRAPED_AT", False),
+)
+
+CATALOGUE_MISSING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_fraction, "
+    + (
+        rf"count(*) FILTER (WHERE regexp_replace({c}, '[\s\x{{00A0}}]', '', 'g') = '')"
+        if text
+        else "CAST(0 AS BIGINT)"
+    )
+    + " AS blank_count FROM grocery_products"
+    for c, text in _CATALOGUE_COLUMNS
+)

@@ -17,9 +17,9 @@ This module holds the shared preparation and every profile of the raw data:
   counts, histograms, box statistics and densities; repeatable samples and
   splits; ordered inspection (head, tail, pages, positions).
 
-Distinct encounters are taken with ``dropDuplicates(["tmpID"])``: rows that
-share an id are copies, so keying on the id alone is exact, combines
-map-side, and leaves the data hash-partitioned on the join key.
+Distinct rows of each extract are taken after hash-partitioning on
+``tmpID``: equal rows share an id, so that one shuffle serves both the
+deduplication and every later join on the id.
 """
 
 from __future__ import annotations
@@ -118,19 +118,31 @@ def clean_missing_text(df: DataFrame) -> DataFrame:
     )
 
 
+def distinct_by_key(df: DataFrame) -> DataFrame:
+    """Distinct rows, hash-partitioned on the encounter id.
+
+    Partitioning on the id first serves both the deduplication (rows that
+    are equal share an id) and the join on the id, so each side is shuffled
+    once.
+    """
+    return df.repartition(_c(KEY)).distinct()
+
+
 def distinct_encounters(encounters: DataFrame) -> DataFrame:
-    """One row per encounter id (repeated deliveries are identical copies)."""
-    return encounters.dropDuplicates([KEY])
+    """Distinct encounter rows (repeated deliveries are identical copies), partitioned on the id."""
+    return distinct_by_key(encounters)
 
 
 def joined_extracts(encounters: DataFrame, meds: DataFrame, patients: DataFrame) -> DataFrame:
     """Distinct, cleaned encounters left-joined to distinct medication rows and to patients.
 
-    Two differing medication rows of one encounter give two joined rows.
+    Two differing medication rows of one encounter give two joined rows. All
+    three sides arrive hash-partitioned on the id, so the joins add no
+    further shuffle.
     """
     enc = clean_missing_text(distinct_encounters(encounters))
-    med = clean_missing_text(meds.distinct())
-    pat = clean_missing_text(patients.distinct())
+    med = clean_missing_text(distinct_by_key(meds))
+    pat = clean_missing_text(distinct_by_key(patients))
     return enc.join(med, KEY, "left").join(pat, KEY, "left")
 
 
@@ -270,8 +282,8 @@ def numeric_pair_panels(encounters: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def _encounter_level(table: DataFrame) -> DataFrame:
-    """One row per encounter of the readmission table (medication duplicates removed)."""
-    return table.dropDuplicates([KEY])
+    """Distinct rows of encounter-level columns (medication duplicates removed)."""
+    return table.distinct()
 
 
 def diagnosis_mean_stay_top10(table: DataFrame, k: int = 10) -> DataFrame:
