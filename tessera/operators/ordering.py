@@ -187,17 +187,28 @@ def cumulative_sums(
     """Running sums of ``cols`` over the whole table in ``order`` (rows up to and including each row).
 
     A window ordered over the whole table would run in one task. Instead the
-    rows are range-partitioned on the order, each range is summed on its
-    own, and each range adds the totals of the ranges before it. Those
-    offsets are one number per range and column, so only
-    ``spark.sql.shuffle.partitions`` values reach the driver. Ties in the
-    order must not span rows (aggregate to distinct order values first).
+    rows are cut into value ranges of the first order column at approximate
+    quantiles (``spark.sql.shuffle.partitions`` ranges, fixed by the data,
+    so every pass sees the same ranges); each range is summed on its own
+    and adds the totals of the ranges before it. Those offsets are one
+    number per range and column, so only that many values reach the driver.
+    Rows with equal first order values share a range; aggregate to distinct
+    order values first when one value could hold many rows.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spec = order_spec(order)
-    ranged = df.repartitionByRange(parts, *spec).withColumn("__range", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
+    first, ascending = order[0]
+    x = _c(first)
+    probs = [i / parts for i in range(1, parts)]
+    cuts = df.agg(F.percentile_approx(x, probs, 10_000).alias("q")).first()["q"] if probs else None
+    bounds = sorted(set(cuts or []))
+    position = F.lit(0)
+    for b in bounds:
+        position = position + (x > F.lit(b)).cast("int")
+    if not ascending:
+        position = F.lit(len(bounds)) - position
+    position = F.when(x.isNull(), F.lit(len(bounds) + 1)).otherwise(position)
+    ranged = df.withColumn("__range", position)
     totals = ranged.groupBy("__range").agg(*[F.sum(_c(c)).alias(c) for c in cols]).collect()
     running = {c: 0 for c in cols}
     offsets: dict[str, list] = {c: [] for c in cols}
@@ -205,7 +216,9 @@ def cumulative_sums(
         for c in cols:
             offsets[c] += [F.lit(row["__range"]), F.lit(running[c])]
             running[c] += row[c] or 0
-    within = Window.partitionBy("__range").orderBy(*spec).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("__range").orderBy(*order_spec(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     out = ranged
     for c in cols:
         offset = F.coalesce(F.create_map(*offsets[c])[F.col("__range")], F.lit(0)) if offsets[c] else F.lit(0)

@@ -134,6 +134,20 @@ def ordered_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
     return dedupe(df, keys, order, "first")
 
 
+def project_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Keep columns by 0-based position; a negative position counts from the end, as in Python."""
+    cols = df.columns
+    return df.select(*[_c(cols[i]) for i in positions])
+
+
+def missing_rows(df: DataFrame, col: str, key: str) -> DataFrame:
+    """Keys of the rows whose ``col`` is missing (NULL, or NaN in a floating-point column)."""
+    c = _c(col)
+    dtype = dict(df.dtypes)[col]
+    missing = (c.isNull() | F.isnan(c)) if dtype in ("double", "float") else c.isNull()
+    return df.where(missing).select(_c(key))
+
+
 __all__ = [
     "dedupe",
     "intersect_shortlists",
@@ -142,7 +156,9 @@ __all__ = [
     "join_left",
     "join_trimmed",
     "keep_top_groups",
+    "missing_rows",
     "order_spec",
     "ordered_first",
     "pairwise_distance",
+    "project_positions",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import classify_patterns, extract_number, parse_currency, parse_percent, recode, strip_text
 from tessera.operators.ordering import cumulative_sums, number_rows, take_positions, top_k_with_ties
-from tessera.operators.relational import dedupe
+from tessera.operators.relational import dedupe, missing_rows, project_positions
 from tessera.operators.sampling import sample_exact, split_rows
 from tessera.operators.statistics import box_stats, correlation_matrix, density_by_group, histogram_sturges
 
@@ -149,3 +149,10 @@ def test_grouped_counts_keep_null_group(spark):
     got = {r["v"]: r["count"] for r in df.groupBy("v").count().collect()}
     assert got == {None: 2, "a": 1}
     assert df.select(F.count("v")).first()[0] == 1
+
+
+def test_positions_and_missing_rows(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, None, float("nan")), (3, "c", None)], "k int, s string, x double")
+    assert project_positions(df, [0, -1]).columns == ["k", "x"]
+    assert sorted(r["k"] for r in missing_rows(df, "s", "k").collect()) == [2]
+    assert sorted(r["k"] for r in missing_rows(df, "x", "k").collect()) == [2, 3]
