@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bin_intervals, blank_to_null, extract_number, parse_currency
+from tessera.operators.profiling import profile_missing
 from tessera.operators.statistics import approx_quantiles, geo_clusters, geo_points, trendline
 from tessera.sources import read_table
 from tessera.sources.tables import work_dir, write_table
@@ -109,6 +110,17 @@ def household_table(households: DataFrame, consumers: DataFrame) -> DataFrame:
     return filled.select(*[_c(c) for c in HOUSEHOLD_COLUMNS])
 
 
+def household_missing_profile(households: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Missing and blank values per column of the joined household data, before any fill.
+
+    ``missing_count`` counts NULLs (and NaN in floating-point columns),
+    ``blank_count`` empty or white-space-only text; the fraction is of all
+    joined rows. One aggregate covers every column.
+    """
+    joined = households.join(consumers, "tmpID", "left")
+    return profile_missing(joined).select("column_name", "missing_count", "missing_fraction", "blank_count")
+
+
 def persona_households(table: DataFrame, persona: dict | None = None) -> DataFrame:
     """Rows matching the persona; a NULL in any tested column drops the row."""
     p = persona or PERSONA
@@ -352,6 +364,10 @@ def _table(spark: SparkSession, base_dir: str) -> DataFrame:
     return household_table(read_table(spark, base_dir, "households"), read_table(spark, base_dir, "consumer_profiles"))
 
 
+def household_missing_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return household_missing_profile(read_table(spark, base_dir, "households"), read_table(spark, base_dir, "consumer_profiles"))
+
+
 def household_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the cleaned household table, write it to the shared work folder and return the stored rows."""
     return write_table(_table(spark, base_dir), work_dir(spark, "households", "household_table"))
@@ -588,3 +604,25 @@ m AS (SELECT * FROM t WHERE NetWorth IS NOT NULL AND OccupationIndustry = 'Manag
     f" AS total FROM m"
     for col, name in MAGAZINES
 )
+
+_HH_COLUMNS = (
+    "tmpID FirstName LastName Gender Age state county city fips lat lon EstHomeValue PropertyType "
+    "y_householdSpend storeVisitFrequency"
+).split()
+_HH_FLOAT = ("Age", "lat", "lon", "y_householdSpend")
+
+HOUSEHOLD_MISSING_PROFILE_SQL = (
+    "WITH j AS (SELECT h.*, "
+    + ", ".join(f"p.{c}" for c in _CP_TEXT)
+    + " FROM households h LEFT JOIN consumer_profiles p USING (tmpID)) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+        + (f" OR isnan({c})" if c in _HH_FLOAT else "")
+        + ") AS missing_count, count(*) FILTER (WHERE "
+        + f"{c} IS NULL" + (f" OR isnan({c})" if c in _HH_FLOAT else "")
+        + ") / count(*) AS missing_fraction, "
+        + (rf"count(*) FILTER (WHERE regexp_replace({c}, '[\s\x{{00A0}}]', '', 'g') = '')" if c in (*_HH_TEXT, *_CP_TEXT) else "CAST(0 AS BIGINT)")
+        + " AS blank_count FROM j"
+        for c in [*_HH_COLUMNS, *_CP_TEXT]
+    )
+)

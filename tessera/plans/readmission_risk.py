@@ -45,6 +45,7 @@ from tessera.operators.models import (
     gram_moments,
     logistic_table,
 )
+from tessera.operators.statistics import density_by_group
 from tessera.plans.readmission import KEY, clean_missing_text, distinct_key_counts, modelling_rows
 from tessera.sources import read_table, sink_csv
 from tessera.sources.tables import cut_lineage, work_dir
@@ -199,6 +200,15 @@ def model_roc(rows: DataFrame) -> DataFrame:
     return roc_area(test_scores(rows), _actual(), "score")
 
 
+def score_density(rows: DataFrame, points: int = 512) -> DataFrame:
+    """Smoothed distribution of the least-squares test score for readmitted and other encounters.
+
+    Gaussian kernels with the rule-of-thumb bandwidth, per outcome, on an
+    evenly spaced grid; shows how far apart the two outcomes' scores lie.
+    """
+    return density_by_group(test_scores(rows), "score", "readmitted_y", points)
+
+
 def top_risk(rows: DataFrame, k: int = COHORT_SIZE, positives_only: bool = False) -> DataFrame:
     """The ``k`` highest-scoring test encounters (ties by id) with rank and record details."""
     scored = scored_test_rows(rows)
@@ -254,7 +264,8 @@ def cohort_diagnoses(cohort: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return modelling_rows(read_table(spark, base_dir, "encounters"), read_table(spark, base_dir, "patients"))
+    """Modelling rows, persisted: every job here reads them in several passes (statistics, then output)."""
+    return modelling_rows(read_table(spark, base_dir, "encounters"), read_table(spark, base_dir, "patients")).persist()
 
 
 def numeric_missing_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,6 +328,10 @@ def readmission_model_roc_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_roc(_rows(spark, base_dir))
 
 
+def readmission_score_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_density(_rows(spark, base_dir))
+
+
 def readmission_top_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top-risk cohort; its ids and scores are also exported as CSV to the shared work folder."""
     cohort = cut_lineage(top_risk(_rows(spark, base_dir)))

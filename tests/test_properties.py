@@ -127,3 +127,13 @@ def test_tree_tuning_reports_every_cp_and_one_best(spark, small_dir):
     root = [r for r in rules if r["node_id"] == 0][0]
     assert root["weight"] == root["not_readmitted"] + root["readmitted"]
     assert root["weight"] == parts["fit"]
+
+
+def test_score_density_integrates_to_one(spark, small_dir):
+    rows = readmission_risk._rows(spark, small_dir)
+    dens = readmission_risk.score_density(rows).toPandas()
+    for _, grp in dens.groupby("readmitted_y"):
+        grp = grp.sort_values("point")
+        assert len(grp) == 512 and (grp["bandwidth"] > 0).all()
+        area = np.trapezoid(grp["density"], grp["x"])
+        assert abs(area - 1.0) < 0.01
