@@ -26,9 +26,9 @@ from tessera.sources.tables import cut_lineage
 # is checked before the hint is given.
 BROADCAST_ROWS = 1_000_000
 
-# Position lists whose largest position is at or below this bound are served by
-# a top-k; larger ones number the whole table.
-TOP_K_POSITIONS = 100_000
+# Positions at or below this bound are served by a top-k (each task keeps that
+# many rows and one task merges them); deeper positions number the whole table.
+TOP_K_POSITIONS = 10_000
 
 
 def _c(name: str) -> Column:
@@ -79,9 +79,17 @@ def head_tail(
 def slice_rows(
     df: DataFrame, order: Sequence[tuple[str, bool]], start: int, n: int, position: str = "position"
 ) -> DataFrame:
-    """Rows at 1-based positions ``start .. start + n - 1`` of the sorted table."""
-    page = df.orderBy(*order_spec(order)).offset(start - 1).limit(n)
-    return _numbered_small(page, order_spec(order), position, start)
+    """Rows at 1-based positions ``start .. start + n - 1`` of the sorted table.
+
+    A page near the top is a top-k; a deep page numbers every row with
+    :func:`number_rows` and keeps the page, so no task merges ``start + n``
+    rows from every partition.
+    """
+    if start + n - 1 <= TOP_K_POSITIONS:
+        page = df.orderBy(*order_spec(order)).offset(start - 1).limit(n)
+        return _numbered_small(page, order_spec(order), position, start)
+    numbered = number_rows(df, order, position)
+    return numbered.where(F.col(position).between(start, start + n - 1))
 
 
 def number_rows(

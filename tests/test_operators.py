@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.functions import classify_patterns, extract_number, parse_currency, parse_percent, recode, strip_text
-from tessera.operators.ordering import cumulative_sums, number_rows, take_positions, top_k_with_ties
+from tessera.operators import ordering
+from tessera.operators.ordering import cumulative_sums, number_rows, slice_rows, take_positions, top_k_with_ties
 from tessera.operators.relational import dedupe, missing_rows, project_positions
 from tessera.operators.sampling import sample_exact, split_rows
 from tessera.operators.statistics import box_stats, correlation_matrix, density_by_group, histogram_sturges
@@ -156,3 +157,16 @@ def test_positions_and_missing_rows(spark):
     assert project_positions(df, [0, -1]).columns == ["k", "x"]
     assert sorted(r["k"] for r in missing_rows(df, "s", "k").collect()) == [2]
     assert sorted(r["k"] for r in missing_rows(df, "x", "k").collect()) == [2, 3]
+
+
+def test_deep_pages_and_positions_use_numbering(spark, monkeypatch):
+    rows = [(i, (i * 37) % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, v int").repartition(5)
+    order = [("v", True), ("id", True)]
+    ranked = sorted(rows, key=lambda r: (r[1], r[0]))
+    shallow = [r["id"] for r in slice_rows(df, order, 101, 50).orderBy("position").collect()]
+    monkeypatch.setattr(ordering, "TOP_K_POSITIONS", 20)
+    deep = [r["id"] for r in slice_rows(df, order, 101, 50).orderBy("position").collect()]
+    taken = [(r["position"], r["id"]) for r in take_positions(df, order, [150, 3]).collect()]
+    assert shallow == deep == [r[0] for r in ranked[100:150]]
+    assert taken == [(150, ranked[149][0]), (3, ranked[2][0])]
