@@ -200,6 +200,27 @@ def model_roc(rows: DataFrame) -> DataFrame:
     return roc_area(test_scores(rows), _actual(), "score")
 
 
+def logistic_cutoff_sweep(rows: DataFrame, cutoffs: Sequence[float] = MODEL_CUTOFFS) -> DataFrame:
+    """Cutoff metrics of the logistic model's probabilities on complete test encounters.
+
+    The model is fitted on complete training rows; its probability is the
+    logistic function of the linear predictor, a Column expression over the
+    feature columns.
+    """
+    fit = fit_logistic(design_rows(rows), FEATURES, LABEL)
+    eta = F.lit(0.0)
+    for term, b in zip(fit.terms, fit.estimate):
+        if b is None:
+            continue
+        eta = eta + (F.lit(b) if term == "(Intercept)" else F.lit(b) * F.col(term).cast("double"))
+    scored = complete_rows(test_rows(rows), FEATURES, LABEL).withColumn(
+        "probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    )
+    sweep = cutoff_sweep(scored, _actual(), "probability", cutoffs)
+    return sweep.select("cutoff", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1",
+                        "balanced_accuracy", "best")
+
+
 def score_density(rows: DataFrame, points: int = 512) -> DataFrame:
     """Smoothed distribution of the least-squares test score for readmitted and other encounters.
 
@@ -328,6 +349,10 @@ def readmission_model_roc_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_roc(_rows(spark, base_dir))
 
 
+def readmission_logistic_cutoff_sweep_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logistic_cutoff_sweep(_rows(spark, base_dir))
+
+
 def readmission_score_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_density(_rows(spark, base_dir))
 

@@ -137,3 +137,14 @@ def test_score_density_integrates_to_one(spark, small_dir):
         assert len(grp) == 512 and (grp["bandwidth"] > 0).all()
         area = np.trapezoid(grp["density"], grp["x"])
         assert abs(area - 1.0) < 0.01
+
+
+def test_logistic_cutoff_sweep_counts_every_complete_test_row(spark, small_dir):
+    rows = readmission_risk._rows(spark, small_dir)
+    sweep = readmission_risk.logistic_cutoff_sweep(rows).collect()
+    n = readmission_risk.complete_rows(readmission_risk.test_rows(rows), readmission_risk.FEATURES, "y").count()
+    assert sorted(r["cutoff"] for r in sweep) == sorted(readmission_risk.MODEL_CUTOFFS)
+    assert all(r["tp"] + r["fp"] + r["tn"] + r["fn"] == n for r in sweep)
+    assert sum(r["best"] for r in sweep) == 1
+    low, high = min(sweep, key=lambda r: r["cutoff"]), max(sweep, key=lambda r: r["cutoff"])
+    assert low["tp"] + low["fp"] >= high["tp"] + high["fp"]
