@@ -106,7 +106,7 @@ def number_rows(
     spark = df.sparkSession
     tagged = df.orderBy(*order_spec(order)).withColumn("__rid", F.monotonically_increasing_id())
     if store:
-        tagged.write.mode("overwrite").parquet(store)
+        tagged.write.mode("errorifexists").parquet(store)
         tagged = spark.read.parquet(store)
     else:
         tagged = cut_lineage(tagged)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions import strip_text
 from tessera.operators.ordering import competition_rank
 from tessera.sources import read_table
-from tessera.sources.tables import work_dir, write_table
+from tessera.sources.tables import run_dir, write_table
 
 VALID_MOVES = ("C", "NC")
 
@@ -150,8 +150,9 @@ def _rounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def move_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write valid and quarantined rounds to separate tables; return the quarantine."""
     rounds = _rounds(spark, base_dir)
-    write_table(valid_rounds(rounds), work_dir(spark, "game", "valid_rounds"))
-    return write_table(quarantined_rounds(rounds), work_dir(spark, "game", "quarantined_rounds"))
+    folder = run_dir(spark, "game")
+    write_table(valid_rounds(rounds), f"{folder}/valid_rounds")
+    return write_table(quarantined_rounds(rounds), f"{folder}/quarantined_rounds")
 
 
 def round_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tessera.functions import bin_intervals, blank_to_null, extract_number, pars
 from tessera.operators.profiling import profile_missing
 from tessera.operators.statistics import approx_quantiles, geo_clusters, geo_points, trendline
 from tessera.sources import read_table
-from tessera.sources.tables import work_dir, write_table
+from tessera.sources.tables import run_dir, write_table
 
 # Columns of the cleaned household table, in output order.
 HOUSEHOLD_COLUMNS = (
@@ -369,8 +369,8 @@ def household_missing_profile_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def household_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the cleaned household table, write it to the shared work folder and return the stored rows."""
-    return write_table(_table(spark, base_dir), work_dir(spark, "households", "household_table"))
+    """Build the cleaned household table, write it to a new folder under the shared work folder, return it."""
+    return write_table(_table(spark, base_dir), run_dir(spark, "households", "household_table"))
 
 
 def persona_state_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

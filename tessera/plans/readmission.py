@@ -52,7 +52,7 @@ from tessera.operators.statistics import (
     pair_panels,
 )
 from tessera.sources import read_table
-from tessera.sources.tables import work_dir, write_table
+from tessera.sources.tables import run_dir, write_table
 
 KEY = "tmpID"
 
@@ -395,8 +395,8 @@ def source_schema_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readmission_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the readmission table, write it to the shared work folder and return the stored rows."""
-    return write_table(_table(spark, base_dir), work_dir(spark, "readmission", "readmission_table"))
+    """Build the readmission table, write it to a new folder under the shared work folder, return it."""
+    return write_table(_table(spark, base_dir), run_dir(spark, "readmission", "readmission_table"))
 
 
 def sparse_column_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

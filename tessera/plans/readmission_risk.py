@@ -48,7 +48,7 @@ from tessera.operators.models import (
 from tessera.operators.statistics import density_by_group
 from tessera.plans.readmission import KEY, clean_missing_text, distinct_key_counts, modelling_rows
 from tessera.sources import read_table, sink_csv
-from tessera.sources.tables import cut_lineage, work_dir
+from tessera.sources.tables import cut_lineage, run_dir
 
 LABEL = "y"
 
@@ -244,7 +244,7 @@ def top_risk(rows: DataFrame, k: int = COHORT_SIZE, positives_only: bool = False
 
 
 def export_scores(cohort: DataFrame, path: str) -> None:
-    """Write ``tmpID`` and ``score`` as headed CSV (missing as NA), replacing earlier output."""
+    """Write ``tmpID`` and ``score`` as one headed CSV file (missing as NA) in the new folder ``path``."""
     sink_csv(cohort.select(KEY, "score").coalesce(1), path)
 
 
@@ -358,9 +358,9 @@ def readmission_score_density_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def readmission_top_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The top-risk cohort; its ids and scores are also exported as CSV to the shared work folder."""
+    """The top-risk cohort; its ids and scores are also exported as CSV to a new folder of the shared work folder."""
     cohort = cut_lineage(top_risk(_rows(spark, base_dir)))
-    export_scores(cohort, work_dir(spark, "readmission", "top_risk_scores_csv"))
+    export_scores(cohort, run_dir(spark, "readmission", "top_risk_scores_csv"))
     return cohort
 
 

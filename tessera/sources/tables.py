@@ -73,20 +73,22 @@ def inline_table(spark: SparkSession, rows: list[tuple], schema: T.StructType |
 def sink_csv(df: DataFrame, path: str, null_value: str = "NA") -> None:
     """Write ``df`` as headered CSV with missing values written as ``null_value``.
 
-    The write replaces earlier output at ``path``, so a rerun leaves one copy.
+    Existing output is never replaced: writing to a path that already holds
+    data fails, so each run writes to a new folder (see :func:`run_dir`).
     """
-    df.write.mode("overwrite").option("header", True).option("nullValue", null_value).option(
+    df.write.mode("errorifexists").option("header", True).option("nullValue", null_value).option(
         "emptyValue", '""'
     ).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+    """Write ``df`` as Parquet at a new ``path`` and return the stored table.
 
     Reading the written table back cuts the lineage, so later branches reuse
-    the stored rows instead of recomputing the whole plan.
+    the stored rows instead of recomputing the whole plan. Existing data at
+    ``path`` is never replaced; the write fails instead.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

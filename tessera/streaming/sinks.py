@@ -23,10 +23,15 @@ def stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]
 
 
 def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing a batch's updated rows to ``sink/batch_id=N`` (overwrite)."""
+    """foreachBatch function adding a batch's updated rows to ``sink/batch_id=N``.
+
+    A batch replayed after a failure or restart recomputes the same rows
+    from the same offsets and state, so an extra copy in its folder changes
+    nothing for :func:`latest_per_key`; nothing written earlier is deleted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 

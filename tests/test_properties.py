@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import households, readmission, readmission_models, readmission_risk
@@ -88,10 +90,11 @@ def test_source_schema_profile_counts(spark, small_dir):
 
 
 def test_csv_export_round_trip(spark):
-    work = os.path.join("/tmp", f"run-csv-{os.getpid()}")
+    work = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scores")
     df = spark.createDataFrame([(1, 0.25), (2, None)], "tmpID bigint, score double")
     readmission_risk.export_scores(df, work)
-    readmission_risk.export_scores(df, work)
+    with pytest.raises(Exception):
+        readmission_risk.export_scores(df, work)
     back = spark.read.option("header", True).option("nullValue", "NA").schema("tmpID bigint, score double").csv(work)
     assert sorted(tuple(r) for r in back.collect()) == [(1, 0.25), (2, None)]
     text = "".join(open(os.path.join(work, f)).read() for f in sorted(os.listdir(work)) if f.endswith(".csv"))
