@@ -10,7 +10,6 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import households, readmission, readmission_models, readmission_risk
 
