@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import strip_text
-from tessera.operators.ordering import order_spec
+from tessera.operators.ordering import BROADCAST_ROWS, order_spec
 
 
 def _c(name: str) -> Column:
@@ -95,18 +95,15 @@ def keep_top_groups(
     return df.join(F.broadcast(top), key, "left_semi")
 
 
-def pairwise_distance(
-    df: DataFrame, key: str, cols: Sequence[str], by: Sequence[str] = (), max_rows: int = 50_000
-) -> DataFrame:
+def pairwise_distance(df: DataFrame, key: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Euclidean distance for every ordered pair of different rows (within ``by`` groups).
 
-    The output is quadratic in the group size by definition, so this is meant
-    for bounded inputs such as a country shortlist; inputs over ``max_rows``
-    rows are refused rather than silently exploding.
+    The output holds every pair by definition, so it is meant for bounded
+    inputs such as a shortlist of countries. Within ``by`` groups the pairs
+    come from an equi-join on the group; without groups the second side is
+    broadcast only after its row count is checked against the broadcast
+    bound, and joined by a nested loop otherwise.
     """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"pairwise_distance on {n} rows would emit {n * (n - 1)} pairs")
     a = df.select(*[_c(b) for b in by], _c(key).alias("a_key"), *[_c(c).alias(f"a_{i}") for i, c in enumerate(cols)])
     b = df.select(*[_c(b).alias(f"b_{b}") for b in by], _c(key).alias("b_key"),
                   *[_c(c).alias(f"b_{i}") for i, c in enumerate(cols)])
@@ -117,7 +114,10 @@ def pairwise_distance(
     for i in range(len(cols)):
         d = F.pow(F.col(f"a_{i}") - F.col(f"b_{i}"), 2)
         sq = d if sq is None else sq + d
-    joined = a.join(b, cond) if by else a.join(F.broadcast(b), cond)
+    if by:
+        joined = a.join(b, cond)
+    else:
+        joined = a.join(F.broadcast(b) if df.count() <= BROADCAST_ROWS else b, cond)
     return joined.select(*[_c(g) for g in by], F.col("a_key"), F.col("b_key"), F.sqrt(sq).alias("distance"))
 
 
