@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -42,3 +43,10 @@ def map_columns(
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The rows whose key is among the ``rows`` smallest by hash: the same ones however ``df`` is partitioned."""
+    order = F.xxhash64(key)
+    last = df.select(order.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    return df.where(order <= last) if last is not None else df.limit(0)
