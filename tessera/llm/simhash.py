@@ -130,3 +130,18 @@ def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(df: DataFrame, radius: int, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The row with the smallest key of each group of near duplicates, with all its columns.
+
+    Rows with the same key and text count as one. Rows without a key are kept only if
+    their group has no row with one, once for each text.
+    """
+    found = near_duplicates(df, radius, words, key, text)
+    kept = found.where(F.col("component_id").isNull() | (F.col(key) == F.col("component_id"))).select(key).distinct()
+    rows = df.join(kept, df[key].eqNullSafe(kept[key]), "left_semi")
+    if found.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    # keep by fingerprint too, since rows with one key can hold different texts
+    return rows.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"]).drop("_text_hash")
