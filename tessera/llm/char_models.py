@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_columns
+from tessera.sources.tables import cut_lineage
 
 MOST_GRAMS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -111,10 +112,16 @@ def count_grams(df: DataFrame, order: int, normalise: Normaliser, text: str = "t
         return work
 
     rows = df.where(F.col(group).isNotNull()).select(text, group)
-    counted = map_columns(rows, f"`{group}` string, gram string, n long", start, rows=4096)
+    counted = map_columns(rows, f"`{group}` string, gram string, n long", start, rows=1024)
     return counted.groupBy(group, "gram").agg(F.sum("n").alias("n"))
 
 
+def _look_up(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in a sorted array, and whether it does."""
+    at = np.searchsorted(known, keys)
+    return at, known.take(at, mode="clip") == keys
+
+
 @dataclass
 class CharModels:
     """Models of all ``groups``, for n-grams of 1 to ``order`` characters.
@@ -139,10 +146,10 @@ class CharModels:
         points = [code_points(t, self.order, self.normalise) for t in texts]
         sizes = np.array([len(p) - self.order + 1 for p in points])
         totals = np.zeros((len(texts), len(self.groups)))
-        # texts are joined up to about a million characters, and a longer one stands alone
+        # texts are joined up to some thousand characters, so that the arrays stay in the processor's cache
         first = 0
         for last in range(1, len(texts) + 1):
-            if last == len(texts) or sizes[first:last].sum() + sizes[last] > 1 << 20:
+            if last == len(texts) or sizes[first:last].sum() + sizes[last] > 1 << 15:
                 joined = self._positions(np.concatenate(points[first:last]))
                 lengths = sizes[first:last] + self.order - 1
                 starts = np.cumsum(lengths) - lengths
@@ -153,22 +160,21 @@ class CharModels:
 
     def _positions(self, points: np.ndarray) -> np.ndarray:
         """Log-probability of the character at each position from ``order - 1`` on, for each group."""
-        n = max(0, len(points) - self.order + 1)
-        found = np.zeros((n, len(self.groups)), np.float32)
-        left = np.arange(n)
-        for k in range(self.order - 1, -1, -1):
-            keys = hashes(points, k + 1, self.order)[left]
-            at = np.minimum(np.searchsorted(self.grams[k], keys), len(self.grams[k]) - 1)
-            hit = self.grams[k][at] == keys
-            found[left[hit]] += self.scores[k][at[hit]]
-            left = left[~hit]
+        top = self.order - 1
+        keys = hashes(points, self.order, self.order)
+        at, hit = _look_up(self.grams[top], keys)
+        found = self.scores[top].take(at, axis=0, mode="clip")
+        left = np.flatnonzero(~hit)
+        found[left] = 0
+        for k in range(top, 0, -1):
             if not len(left):
                 return found
-            if k:
-                before = hashes(points[:-1], k, self.order - 1)[left]
-                at = np.minimum(np.searchsorted(self.contexts[k], before), len(self.contexts[k]) - 1)
-                hit = self.contexts[k][at] == before
-                found[left[hit]] += self.backoffs[k][at[hit]]
+            # the characters before cost their share, and then the n-gram without its first one counts
+            at, hit = _look_up(self.contexts[k], hashes(points[:-1], k, top)[left])
+            found[left[hit]] += self.backoffs[k][at[hit]]
+            at, hit = _look_up(self.grams[k - 1], hashes(points, k, self.order)[left])
+            found[left[hit]] += self.scores[k - 1][at[hit]]
+            left = left[~hit]
         found[left] += self.unseen
         return found
 
@@ -181,6 +187,7 @@ def fit_char_models(
     With ``modified``, n-grams seen once, twice and more often have discounts of
     their own; otherwise there is one discount for each length.
     """
+    counts = cut_lineage(counts)
     most = counts.groupBy("gram").agg(F.max("n").alias("most")).orderBy(F.desc("most"), "gram").limit(MOST_GRAMS)
     rows = counts.join(most, "gram").select(group, "gram", "n").toArrow()
     if not rows.num_rows:

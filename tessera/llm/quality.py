@@ -56,10 +56,17 @@ def repeated_words(words: list[bytes]) -> int:
         return 0
     numbers: dict[bytes, int] = {}
     ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
-    # number the pairs, then the fours, then the fives: each number stands for one sequence of words
-    pairs = _number(ids[:-1], ids[1:])
-    fours = _number(pairs[:-2], pairs[2:])
-    _, windows, counts = np.unique(_number(fours[:-1], ids[4:]), return_inverse=True, return_counts=True)
+    bits = len(numbers).bit_length()
+    if WINDOW * bits < 64:
+        keys = sum(ids[i : i + n] << (bits * i) for i in range(WINDOW))
+    else:
+        # number the pairs, then the fours, then the fives: each number stands for one sequence of words
+        pairs = _number(ids[:-1], ids[1:])
+        keys = _number(_number(pairs[:-2], pairs[2:])[:-1], ids[4:])
+    ordered = np.sort(keys)
+    if (ordered[1:] != ordered[:-1]).all():
+        return 0
+    _, windows, counts = np.unique(keys, return_inverse=True, return_counts=True)
     starts = np.flatnonzero(counts[windows] > 1)
     covered = np.zeros(len(words) + 1, np.int64)
     np.add.at(covered, starts, 1)
