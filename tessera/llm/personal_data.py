@@ -24,6 +24,7 @@ from tessera.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 MOST_WORDS = 5
+LONGEST = 100
 
 #: How much better than no span a span must score, as a difference of log-probabilities.
 MARGIN = 1.0
@@ -153,9 +154,11 @@ class SpanModel:
         found = {}
         for i in range(len(run)):
             for j in range(i + 1, min(i + MOST_WORDS, len(run)) + 1):
+                if run[j - 1][1] - run[i][0] > LONGEST:
+                    break
                 inner = _EDGES.match(text[run[i][0] : run[j - 1][1]])
                 start, end = run[i][0] + inner.start(1), run[i][0] + inner.end(1)
-                if end - start <= 80 and (features := span_features(text, start, end) if end > start else []):
+                if features := span_features(text, start, end) if end > start else []:
                     found[i, j] = (start, end, features)
         return found
 
