@@ -210,25 +210,26 @@ def cumulative_sums(
     probs = [i / parts for i in range(1, parts)]
     cuts = df.agg(F.percentile_approx(x, probs, 10_000).alias("q")).first()["q"] if probs else None
     bounds = sorted(set(cuts or []))
-    position = F.lit(0)
-    for b in bounds:
-        position = position + (x > F.lit(b)).cast("int")
+    position = F.size(F.filter(F.lit(bounds), lambda b: x > b)) if bounds else F.lit(0)
     if not ascending:
         position = F.lit(len(bounds)) - position
     position = F.when(x.isNull(), F.lit(len(bounds) + 1)).otherwise(position)
     ranged = df.withColumn("__range", position)
     totals = ranged.groupBy("__range").agg(*[F.sum(_c(c)).alias(c) for c in cols]).collect()
     running = {c: 0 for c in cols}
-    offsets: dict[str, list] = {c: [] for c in cols}
+    offsets = []
     for row in sorted(totals, key=lambda r: r["__range"]):
+        offsets.append((row["__range"], *running.values()))
         for c in cols:
-            offsets[c] += [F.lit(row["__range"]), F.lit(running[c])]
             running[c] += row[c] or 0
     within = Window.partitionBy("__range").orderBy(*order_spec(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = ranged
-    for c in cols:
-        offset = F.coalesce(F.create_map(*offsets[c])[F.col("__range")], F.lit(0)) if offsets[c] else F.lit(0)
-        out = out.withColumn(f"{prefix}{c}", F.sum(_c(c)).over(within) + offset)
-    return out.drop("__range")
+    kinds = dict(ranged.agg(*[F.sum(_c(c)).alias(c) for c in cols]).dtypes)
+    schema = ", ".join(["__range int", *(f"`__before_{c}` {kinds[c]}" for c in cols)])
+    out = ranged.withColumns({f"{prefix}{c}": F.sum(_c(c)).over(within) for c in cols})
+    # one row per range
+    out = out.join(F.broadcast(spark.createDataFrame(offsets, schema)), "__range")
+    return out.select(
+        *df.columns, *((F.col(f"{prefix}{c}") + F.col(f"__before_{c}")).alias(f"{prefix}{c}") for c in cols)
+    )

@@ -187,7 +187,6 @@ def _box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         n = counts[c]
-        x = _c(c).cast("double")
         if not n:
             aggs += [F.lit(None).cast("double").alias(f"{i}__{q}") for q in ("lh", "med", "uh")]
             continue
@@ -198,9 +197,12 @@ def _box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
             "uh": (n - m + (m + 1) // 2, n - m + (m + 2) // 2),
         }
         for q, (r1, r2) in ranks.items():
-            p = [0.0 if n == 1 else (r - 1) / (n - 1) for r in (r1, r2)]
-            pc = F.percentile(x, F.array(F.lit(p[0]), F.lit(p[1])))
-            aggs.append(((pc[0] + pc[1]) / 2).alias(f"{i}__{q}"))
+            # a share between two ranks gives exactly the value of the upper one
+            low, high = (
+                F.expr(f"percentile_disc({(r - 0.5) / n!r}D) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
+                for r in (r1, r2)
+            )
+            aggs.append(((low + high) / 2).alias(f"{i}__{q}"))
     hinges = df.agg(*aggs).first()
     # Values beyond a whisker are exactly those beyond its fence (the whisker is
     # the most extreme value inside the fence), so one aggregate gives both.

@@ -233,6 +233,8 @@ def _by_age(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("households"),
         F.avg("y_householdSpend").alias("mean_spend"),
         F.avg("home_value").alias("mean_home_value"),
+        F.sum("y_householdSpend").alias("spend"),
+        F.count("y_householdSpend").alias("with_spend"),
     )
 
 
@@ -244,7 +246,7 @@ def young_family_age_profile(table: DataFrame) -> DataFrame:
     """
     per_age = _by_age(young_families(table))
     whole = Window.partitionBy()
-    weighted = F.sum(F.col("mean_spend") * F.col("households")).over(whole) / F.sum("households").over(whole)
+    weighted = F.try_divide(F.sum("spend").over(whole), F.sum("with_spend").over(whole))
     return per_age.select(
         "Age", "households", "mean_spend", "mean_home_value",
         weighted.alias("weighted_mean_spend"),

@@ -131,6 +131,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "tessera", *parts])
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder that later applications with the same ``spark.checkpoint.dir`` find again.
+
+    Spark gives each application a checkpoint folder of its own below that setting, so this one lies beside it.
+    """
+    return "/".join([checkpoint_root(spark).rstrip("/").rpartition("/")[0], "tessera", *parts])
+
+
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-reused folder under :func:`work_dir` for one run's scratch tables."""
     return work_dir(spark, *parts, uuid.uuid4().hex)

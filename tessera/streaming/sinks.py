@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import work_dir
+from tessera.sources.tables import lasting_dir
 
 
 def stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
@@ -18,7 +19,7 @@ def stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]
     and a rerun over the same source resumes instead of starting again.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    base = work_dir(spark, "streams", name, tag)
+    base = lasting_dir(spark, "streams", name, tag)
     return f"{base}/checkpoint", f"{base}/updates"
 
 
@@ -52,8 +53,10 @@ def latest_per_key(spark: SparkSession, sink: str, keys: Sequence[str], schema:
     """Current state: for each key the row from the highest batch that updated it."""
     try:
         updates = spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has been written yet
     values = [c for c in updates.columns if c not in (*keys, "batch_id")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
