@@ -238,3 +238,42 @@ FROM (
   GROUP BY player_a
 )
 """
+
+
+def reply_patterns(rounds: DataFrame) -> DataFrame:
+    """How often each human player cooperates right after the bot cooperated, and after it defected.
+
+    A reply follows a valid round with the number just before; after a lost or invalid round there is none.
+    """
+    match = Window.partitionBy("match_id").orderBy("round_no")
+    replies = (
+        valid_rounds(rounds)
+        .select(
+            "player_a",
+            F.col("choice_a").alias("reply"),
+            (F.col("round_no") - F.lag("round_no").over(match)).alias("gap"),
+            F.lag("choice_b").over(match).alias("bot"),
+        )
+        .where("gap = 1")
+    )
+    cooperates = (F.col("reply") == "C").cast("int")
+    return replies.groupBy("player_a").agg(
+        F.count_if(F.col("bot") == "C").alias("after_cooperate"),
+        F.count_if(F.col("bot") == "NC").alias("after_defect"),
+        F.avg(F.when(F.col("bot") == "C", cooperates)).alias("cooperate_after_cooperate"),
+        F.avg(F.when(F.col("bot") == "NC", cooperates)).alias("cooperate_after_defect"),
+    )
+
+
+def reply_patterns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reply_patterns(_rounds(spark, base_dir))
+
+
+GAME_REPLY_PATTERNS_SQL = """
+WITH v AS (SELECT DISTINCT match_id, round_no, player_a, upper(trim(choice_a)) AS a, upper(trim(choice_b)) AS b FROM game_rounds
+           WHERE upper(trim(choice_a)) IN ('C', 'NC') AND upper(trim(choice_b)) IN ('C', 'NC'))
+SELECT r.player_a, count(*) FILTER (p.b = 'C') AS after_cooperate, count(*) FILTER (p.b = 'NC') AS after_defect,
+  avg((r.a = 'C')::INT) FILTER (p.b = 'C') AS cooperate_after_cooperate,
+  avg((r.a = 'C')::INT) FILTER (p.b = 'NC') AS cooperate_after_defect
+FROM v r JOIN v p ON p.match_id = r.match_id AND p.round_no = r.round_no - 1 GROUP BY r.player_a
+"""

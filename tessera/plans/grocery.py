@@ -348,3 +348,34 @@ CATALOGUE_MISSING_PROFILE_SQL = " UNION ALL ".join(
     + " AS blank_count FROM grocery_products"
     for c, text in _CATALOGUE_COLUMNS
 )
+
+
+def category_promotion_prices(products: DataFrame) -> DataFrame:
+    """Mean regular price and mean price paid per department and brand class, with the share of listings on sale."""
+    regular, sale = F.col("REGULAR_PRICE").cast("double"), F.col("SALE_PRICE").cast("double")
+    on_sale = F.coalesce(sale < regular, F.lit(False))
+    return (
+        products.where(regular.isNotNull() & canonical_category().isNotNull())
+        .groupBy(canonical_category().alias("department"), brand_class().alias("brand_class"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.avg(on_sale.cast("int")).alias("sale_share"),
+            F.avg(regular).alias("mean_regular_price"),
+            F.avg(F.when(on_sale, sale).otherwise(regular)).alias("mean_paid_price"),
+        )
+    )
+
+
+def category_promotion_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_promotion_prices(_products(spark, base_dir))
+
+
+CATEGORY_PROMOTION_PRICES_SQL = f"""
+WITH p AS (
+  SELECT {_DUCK_CANONICAL} AS department, bc AS brand_class, r, s < r AND s IS NOT NULL AS on_sale, s
+  FROM (SELECT {_DUCK_RAW_CATEGORY} AS rc, {_DUCK_BRAND_CLASS} AS bc, REGULAR_PRICE::DOUBLE AS r, SALE_PRICE::DOUBLE AS s
+        FROM grocery_products WHERE REGULAR_PRICE IS NOT NULL))
+SELECT department, brand_class, count(*) AS listings, avg(on_sale::INT) AS sale_share, avg(r) AS mean_regular_price,
+  avg(CASE WHEN on_sale THEN s ELSE r END) AS mean_paid_price
+FROM p WHERE department IS NOT NULL GROUP BY department, brand_class
+"""

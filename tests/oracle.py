@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "grocery_products country_population country_gdp country_indices country_status country_affiliation "
-    "households consumer_profiles encounters encounter_meds patients game_rounds"
+    "households consumer_profiles household_donations encounters encounter_meds patients game_rounds"
 ).split()
 
 
