@@ -137,13 +137,23 @@ def profile_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     )
 
 
-def profile_cardinality_approx(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-value estimates per column, in one pass without a shuffle of rows."""
+def profile_cardinality_approx(
+    df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 100
+) -> DataFrame:
+    """Distinct non-NULL values per column: HyperLogLog++ estimates, but exact counts under ``exact_below`` values.
+
+    Columns whose estimate lies below twice that number are counted in a second
+    pass, which shuffles only their few values.
+    """
     cols = list(cols or df.columns)
-    wide = df.agg(
-        *[F.approx_count_distinct(_c(c), rsd).alias(f"{i}__approx_distinct") for i, c in enumerate(cols)]
-    )
-    return _long_form(wide, cols, ["approx_distinct"])
+    found = df.agg(*[F.approx_count_distinct(_c(c), rsd).alias(str(i)) for i, c in enumerate(cols)]).first()
+    counts = dict(zip(cols, found, strict=True))
+    few = [c for c in cols if counts[c] < 2 * exact_below]
+    if few:
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), _c(c).cast("string").alias("value")) for c in few])
+        exact = df.select(F.inline(values)).distinct().groupBy("column_name").agg(F.count("value").alias("n"))
+        counts |= {r["column_name"]: r["n"] for r in exact.collect()}
+    return df.sparkSession.createDataFrame(list(counts.items()), "column_name string, approx_distinct long")
 
 
 def sparse_columns(df: DataFrame, max_missing: float, cols: Sequence[str] | None = None) -> DataFrame:

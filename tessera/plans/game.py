@@ -156,7 +156,10 @@ def move_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def round_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return round_scores(_rounds(spark, base_dir))
+    """Points of every valid round; rounds with an invalid move are written to a table of their own."""
+    rounds = _rounds(spark, base_dir)
+    write_table(quarantined_rounds(rounds), run_dir(spark, "game", "quarantined_rounds"))
+    return round_scores(rounds)
 
 
 def running_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import classify_patterns, format_percent, recode, strip_text
+from tessera.functions import blank_to_null, classify_patterns, format_percent, recode, strip_text
 from tessera.operators.aggregates import pivot_measure, share_of_total
 from tessera.operators.profiling import profile_missing
 from tessera.sources import read_table
+from tessera.sources.tables import run_dir, write_table
 
 # Canonical departments, spelled as the catalogue's own department list.
 CANONICAL_CATEGORIES = (
@@ -101,6 +102,26 @@ def product_brand_class(products: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_table(products: DataFrame) -> DataFrame:
+    """One clean row per distinct listing with a known department; blank texts become NULL."""
+    text = {c: blank_to_null(c).alias(c.lower()) for c in ("SUBCATEGORY", "PRODUCT_NAME", "BRAND", "PRICE_UNIT")}
+    return (
+        products.where(canonical_category().isNotNull())
+        .select(
+            F.col("ID").alias("product_id"), canonical_category().alias("department"), text["SUBCATEGORY"],
+            text["PRODUCT_NAME"], text["BRAND"], brand_class().alias("brand_class"),
+            F.col("REGULAR_PRICE").alias("regular_price"), F.col("SALE_PRICE").alias("sale_price"),
+            text["PRICE_UNIT"], F.col("SCRAPED_AT").alias("scraped_at"),
+        )
+        .distinct()
+    )
+
+
+def listings_without_department(products: DataFrame) -> DataFrame:
+    """The stored listings that :func:`catalogue_table` leaves out."""
+    return products.where(canonical_category().isNull())
+
+
 def category_catalogue_share(products: DataFrame) -> DataFrame:
     """Rows and percent share of the catalogue per raw category."""
     counted = products.groupBy(raw_category().alias("raw_category")).agg(F.count(F.lit(1)).alias("row_count"))
@@ -214,6 +235,14 @@ def category_canonical_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_canonical_map(_products(spark, base_dir))
 
 
+def catalogue_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean catalogue, and beside it the listings without a department; return the catalogue."""
+    products = _products(spark, base_dir)
+    folder = run_dir(spark, "catalogue")
+    write_table(listings_without_department(products), f"{folder}/without_department")
+    return write_table(catalogue_table(products), f"{folder}/catalogue")
+
+
 def product_brand_class_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_brand_class(_products(spark, base_dir))
 
@@ -266,6 +295,18 @@ SELECT raw_category, {_DUCK_CANONICAL} AS canonical_category
 FROM (SELECT DISTINCT CATEGORY AS raw_category, {_DUCK_RAW_CATEGORY} AS rc FROM grocery_products)
 """
 
+def _duck_blank(c: str) -> str:
+    return rf"CASE WHEN regexp_replace({c}, '[\s\x{{00A0}}]', '', 'g') = '' THEN NULL ELSE {c} END"
+
+
+CATALOGUE_TABLE_BUILD_SQL = f"""
+SELECT DISTINCT ID AS product_id, {_DUCK_CANONICAL} AS department, {_duck_blank("SUBCATEGORY")} AS subcategory,
+  {_duck_blank("PRODUCT_NAME")} AS product_name, {_duck_blank("BRAND")} AS brand, {_DUCK_BRAND_CLASS} AS brand_class,
+  REGULAR_PRICE AS regular_price, SALE_PRICE AS sale_price, {_duck_blank("PRICE_UNIT")} AS price_unit,
+  SCRAPED_AT AT TIME ZONE 'UTC' AS scraped_at
+FROM (SELECT *, {_DUCK_RAW_CATEGORY} AS rc FROM grocery_products) WHERE {_DUCK_CANONICAL} IS NOT NULL
+"""
+
 PRODUCT_BRAND_CLASS_SQL = f"""
 SELECT ID AS product_id, BRAND AS brand, {_DUCK_BRAND_CLASS} AS brand_class FROM grocery_products
 """

@@ -121,10 +121,10 @@ def household_missing_profile(households: DataFrame, consumers: DataFrame) -> Da
     return profile_missing(joined).select("column_name", "missing_count", "missing_fraction", "blank_count")
 
 
-def persona_households(table: DataFrame, persona: dict | None = None) -> DataFrame:
-    """Rows matching the persona; a NULL in any tested column drops the row."""
+def fits_persona(persona: dict | None = None) -> Column:
+    """Whether a household matches the persona."""
     p = persona or PERSONA
-    return table.where(
+    return (
         (F.col("Gender") == p["gender"])
         & F.col("Age").between(p["age_low"], p["age_high"])
         & (F.col("NetWorth") == p["net_worth"])
@@ -132,6 +132,11 @@ def persona_households(table: DataFrame, persona: dict | None = None) -> DataFra
     )
 
 
+def persona_households(table: DataFrame, persona: dict | None = None) -> DataFrame:
+    """Rows matching the persona; a NULL in any tested column drops the row."""
+    return table.where(fits_persona(persona))
+
+
 def persona_state_counts(table: DataFrame) -> DataFrame:
     """Persona households per state."""
     return persona_households(table).groupBy("state").agg(F.count(F.lit(1)).alias("households"))
@@ -176,9 +181,14 @@ def household_geo_points(table: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def owns_pet() -> Column:
+    """Whether a household has a cat or a dog; one side Yes is enough."""
+    return (F.col("CatOwner") == "Yes") | (F.col("DogOwner") == "Yes")
+
+
 def pet_owners(table: DataFrame) -> DataFrame:
-    """Cat or dog owners; one side Yes is enough, both sides unknown drops the row."""
-    return table.where((F.col("CatOwner") == "Yes") | (F.col("DogOwner") == "Yes"))
+    """Cat or dog owners; both sides unknown drops the row."""
+    return table.where(owns_pet())
 
 
 def age_band(c: Column | str = "Age") -> Column:
@@ -222,10 +232,14 @@ def pet_owner_property_tenure(table: DataFrame) -> DataFrame:
     return _two_groupings(pet_owners(table), ("PropertyType", "HomeOwnerRenter"), "households")
 
 
+def is_young_family() -> Column:
+    """Whether a household is aged 25 to 35 and flagged as likely to have a child."""
+    return F.col("Age").between(*YOUNG_FAMILY_AGES) & F.col("PresenceOfChildrenCode").isin(list(CHILD_CODES))
+
+
 def young_families(table: DataFrame) -> DataFrame:
     """Households aged 25 to 35 flagged as likely to have a child."""
-    lo, hi = YOUNG_FAMILY_AGES
-    return table.where(F.col("Age").between(lo, hi) & F.col("PresenceOfChildrenCode").isin(list(CHILD_CODES)))
+    return table.where(is_young_family())
 
 
 def _by_age(df: DataFrame) -> DataFrame:
@@ -302,9 +316,26 @@ def occupation_counts(table: DataFrame) -> DataFrame:
     )
 
 
+def is_manager() -> Column:
+    """Whether a household works in management and its net worth is known."""
+    return (F.col("OccupationIndustry") == MANAGEMENT) & F.col("NetWorth").isNotNull()
+
+
 def managers(table: DataFrame) -> DataFrame:
     """Management households with known net worth."""
-    return _known_net_worth(table).where(F.col("OccupationIndustry") == MANAGEMENT)
+    return table.where(is_manager())
+
+
+def mailing_list(table: DataFrame) -> DataFrame:
+    """Households in at least one segment, with a flag for each segment and the number of them."""
+    segments = {
+        "persona": fits_persona(), "pet_owner": owns_pet(), "young_family": is_young_family(), "manager": is_manager()
+    }
+    flagged = table.select(
+        "tmpID", "FirstName", "LastName", "city", "county", "state",
+        *[F.coalesce(inside, F.lit(False)).alias(name) for name, inside in segments.items()],
+    )
+    return flagged.withColumn("segments", sum(F.col(name).cast("int") for name in segments)).where("segments > 0")
 
 
 def management_networth_bands(table: DataFrame) -> DataFrame:
@@ -375,6 +406,11 @@ def household_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(_table(spark, base_dir), run_dir(spark, "households", "household_table"))
 
 
+def household_mailing_list_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the mailing list of the four segments to a new folder and return it."""
+    return write_table(mailing_list(_table(spark, base_dir)), run_dir(spark, "households", "mailing_list"))
+
+
 def persona_state_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return persona_state_counts(_table(spark, base_dir))
 
@@ -490,6 +526,21 @@ top AS (
   FROM persona GROUP BY state ORDER BY state_rank LIMIT 5
 )"""
 
+HOUSEHOLD_MAILING_LIST_SQL = f"""
+WITH t AS ({HOUSEHOLD_TABLE_BUILD_SQL}),
+f AS (
+  SELECT tmpID, FirstName, LastName, city, county, state,
+    coalesce(Gender = '{PERSONA["gender"]}' AND Age BETWEEN {PERSONA["age_low"]} AND {PERSONA["age_high"]}
+      AND NetWorth = '{PERSONA["net_worth"]}' AND PartiesDescription = '{PERSONA["party"]}', false) AS persona,
+    coalesce(CatOwner = 'Yes', false) OR coalesce(DogOwner = 'Yes', false) AS pet_owner,
+    coalesce(Age BETWEEN {YOUNG_FAMILY_AGES[0]} AND {YOUNG_FAMILY_AGES[1]}
+      AND PresenceOfChildrenCode IN {CHILD_CODES}, false) AS young_family,
+    coalesce(OccupationIndustry = '{MANAGEMENT}', false) AND NetWorth IS NOT NULL AS manager
+  FROM t
+)
+SELECT *, persona::INT + pet_owner::INT + young_family::INT + manager::INT AS segments FROM f WHERE segments > 0
+"""
+
 PERSONA_STATE_COUNTS_SQL = f"""
 WITH t AS ({HOUSEHOLD_TABLE_BUILD_SQL}), {_DUCK_PERSONA}
 SELECT state, count(*) AS households FROM persona GROUP BY state

@@ -52,7 +52,7 @@ from tessera.operators.statistics import (
     pair_panels,
 )
 from tessera.sources import read_table
-from tessera.sources.tables import run_dir, write_table
+from tessera.sources.tables import load_csv, run_dir, stage_csv, write_table
 
 KEY = "tmpID"
 
@@ -118,19 +118,27 @@ def clean_missing_text(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_by_key(df: DataFrame) -> DataFrame:
+def distinct_by_key(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows, hash-partitioned on the encounter id.
 
     Partitioning on the id first serves both the deduplication (rows that
     are equal share an id) and the join on the id, so each side is shuffled
-    once.
+    once. With ``columns`` only the id and these are kept. One hash then stands
+    for all other columns, so rows that differ only there stay apart without
+    their texts being shuffled.
     """
-    return df.repartition(_c(KEY)).distinct()
+    if columns is None:
+        return df.repartition(_c(KEY)).distinct()
+    others = [_c(c) for c in df.columns if c != KEY and c not in columns]
+    # the hash passes over NULLs, so their places count as well
+    rest = F.xxhash64(*others, *[c.isNull() for c in others]) if others else F.lit(0)
+    kept = df.select(_c(KEY), *[_c(c) for c in columns if c != KEY], rest.alias("__rest"))
+    return kept.repartition(_c(KEY)).distinct().drop("__rest")
 
 
-def distinct_encounters(encounters: DataFrame) -> DataFrame:
+def distinct_encounters(encounters: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct encounter rows (repeated deliveries are identical copies), partitioned on the id."""
-    return distinct_by_key(encounters)
+    return distinct_by_key(encounters, columns)
 
 
 def joined_extracts(encounters: DataFrame, meds: DataFrame, patients: DataFrame) -> DataFrame:
@@ -185,9 +193,9 @@ def readmission_table(
     return joined.drop(*sparse).withColumns(fills)
 
 
-def modelling_rows(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Distinct cleaned encounters with a patient row, and the 0/1 label ``y``."""
-    enc = clean_missing_text(distinct_encounters(encounters))
+def modelling_rows(encounters: DataFrame, patients: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct cleaned encounters with a patient row, and the 0/1 label ``y``; of the encounters only ``columns``, if given."""
+    enc = clean_missing_text(distinct_encounters(encounters, columns))
     pat = clean_missing_text(patients.distinct())
     return enc.join(pat, KEY, "inner").withColumn("y", F.col("readmitted_y").cast("int"))
 
@@ -202,7 +210,7 @@ def encounter_missing_profile(encounters: DataFrame) -> DataFrame:
 
 def encounter_numeric_summary(encounters: DataFrame) -> DataFrame:
     """Min, interpolated quartiles, mean, max and NULL count of each integer column."""
-    return profile_summary(distinct_encounters(encounters), NUMERIC_COLUMNS).select(
+    return profile_summary(distinct_encounters(encounters, NUMERIC_COLUMNS), NUMERIC_COLUMNS).select(
         "column_name", "min", "q1", "median", "q3", "mean", "max", F.col("missing").cast("bigint")
     )
 
@@ -226,7 +234,7 @@ def constant_medication_columns(meds: DataFrame) -> DataFrame:
 
 def class_balance(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Encounters per extract and outcome, and their share of the extract's encounters with a patient row."""
-    rows = distinct_encounters(encounters).select(KEY, "dataset").join(patients.distinct().select(KEY, "readmitted_y"), KEY)
+    rows = distinct_encounters(encounters, ["dataset"]).join(patients.distinct().select(KEY, "readmitted_y"), KEY)
     counts = rows.groupBy("dataset", "readmitted_y").agg(F.count(F.lit(1)).alias("encounters"))
     per_dataset = Window.partitionBy("dataset")
     return counts.withColumn("share", F.col("encounters") / F.sum("encounters").over(per_dataset))
@@ -234,7 +242,7 @@ def class_balance(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 def encounter_numeric_correlations(encounters: DataFrame) -> DataFrame:
     """Pearson r between every ordered pair of the integer encounter columns."""
-    return correlation_matrix(distinct_encounters(encounters), NUMERIC_COLUMNS)
+    return correlation_matrix(distinct_encounters(encounters, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def medication_level_matrix(meds: DataFrame) -> DataFrame:
@@ -263,12 +271,12 @@ def patient_age_histogram(patients: DataFrame) -> DataFrame:
 
 def inpatient_visit_histogram(encounters: DataFrame) -> DataFrame:
     """Encounters per number of prior inpatient visits, every value between min and max shown."""
-    return histogram_integers(distinct_encounters(encounters), "number_inpatient", "encounters")
+    return histogram_integers(distinct_encounters(encounters, ["number_inpatient"]), "number_inpatient", "encounters")
 
 
 def visit_count_box_stats(encounters: DataFrame) -> DataFrame:
     """Tukey box statistics of stay length and visit counts."""
-    return box_stats(distinct_encounters(encounters), BOX_COLUMNS)
+    return box_stats(distinct_encounters(encounters, BOX_COLUMNS), BOX_COLUMNS)
 
 
 def weight_density_by_readmission(patients: DataFrame) -> DataFrame:
@@ -278,7 +286,7 @@ def weight_density_by_readmission(patients: DataFrame) -> DataFrame:
 
 def numeric_pair_panels(encounters: DataFrame, bins: int = 10) -> DataFrame:
     """Scatter-matrix data for the encounter counts: moments, r and binned trend per column pair."""
-    return pair_panels(distinct_encounters(encounters), NUMERIC_COLUMNS, bins)
+    return pair_panels(distinct_encounters(encounters, NUMERIC_COLUMNS), NUMERIC_COLUMNS, bins)
 
 
 def _encounter_level(table: DataFrame) -> DataFrame:
@@ -385,6 +393,14 @@ def _table(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def encounter_csv_import_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the encounters as headed CSV files in a new folder, and load them typed with missing codes as NULL."""
+    encounters = _enc(spark, base_dir)
+    path = run_dir(spark, "readmission", "encounters_csv")
+    stage_csv(encounters, path)
+    return load_csv(spark, path, encounters.schema)
+
+
 def source_schema_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names, types, row and non-NULL counts of every column of every input table."""
     out = None
@@ -553,6 +569,14 @@ WITH j AS ({_DUCK_JOINED}), t AS (SELECT * FROM j WHERE dataset = 'train')
     for c in [*_ENC_COLUMNS[1:], *_MED_TEXT, *_PAT_COLUMNS[1:]]
 )
 
+ENCOUNTER_CSV_IMPORT_SQL = """
+SELECT * REPLACE (""" + ", ".join(
+    f"CASE WHEN {c} NOT IN ('', 'NA', '?') THEN {c} END AS {c}"
+    for c in ("dataset admission_type_id discharge_disposition_id admission_source_id medical_specialty diag_1 diag_1_desc "
+              "diag_2_desc diag_3_desc max_glu_serum A1Cresult").split()
+) + """) FROM encounters
+"""
+
 ENCOUNTER_MISSING_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
     + (f"count(*) FILTER (WHERE {_duck_trim(c)} IN ('', '?', 'NA'))" if c in _ENC_TEXT else "CAST(0 AS BIGINT)")

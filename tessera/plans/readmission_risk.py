@@ -27,6 +27,7 @@ from tessera.operators.evaluation import (
     classification_report,
     confusion_matrix,
     cutoff_sweep,
+    per_class_metrics,
     roc_area,
     roc_curve,
 )
@@ -46,7 +47,7 @@ from tessera.operators.models import (
     logistic_table,
 )
 from tessera.operators.statistics import density_by_group
-from tessera.plans.readmission import KEY, clean_missing_text, distinct_key_counts, modelling_rows
+from tessera.plans.readmission import KEY, NUMERIC_COLUMNS, clean_missing_text, distinct_key_counts, modelling_rows
 from tessera.sources import read_table, sink_csv
 from tessera.sources.tables import cut_lineage, run_dir
 
@@ -75,6 +76,9 @@ BASELINE_SCORE = "number_inpatient"
 BASELINE_CUTOFFS = (1, 2, 3)
 MODEL_CUTOFFS = (0.5, 0.39, 0.6)
 
+# A cutoff that finds more of the readmitted than an even one does.
+LOWERED_CUTOFF = 0.39
+
 # Size of the highest-risk cohort.
 COHORT_SIZE = 100
 
@@ -83,6 +87,8 @@ COHORT_DETAILS = (
     "time_in_hospital", "num_lab_procedures", "number_inpatient", "admission_source_id", "diag_1_desc", "age",
 )
 
+COHORT_TEXT = ("admission_source_id", "diag_1_desc")
+
 
 def design_rows(rows: DataFrame, dataset: str = "train") -> DataFrame:
     return rows.where(F.col("dataset") == dataset)
@@ -200,22 +206,44 @@ def model_roc(rows: DataFrame) -> DataFrame:
     return roc_area(test_scores(rows), _actual(), "score")
 
 
-def logistic_cutoff_sweep(rows: DataFrame, cutoffs: Sequence[float] = MODEL_CUTOFFS) -> DataFrame:
-    """Cutoff metrics of the logistic model's probabilities on complete test encounters.
-
-    The model is fitted on complete training rows; its probability is the
-    logistic function of the linear predictor, a Column expression over the
-    feature columns.
-    """
+def logistic_probability(rows: DataFrame) -> F.Column:
+    """The probability of readmission by a logistic model of the training rows, as an expression over the features."""
     fit = fit_logistic(design_rows(rows), FEATURES, LABEL)
     eta = F.lit(0.0)
     for term, b in zip(fit.terms, fit.estimate):
         if b is None:
             continue
         eta = eta + (F.lit(b) if term == "(Intercept)" else F.lit(b) * F.col(term).cast("double"))
-    scored = complete_rows(test_rows(rows), FEATURES, LABEL).withColumn(
-        "probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+
+def probability_calibration(rows: DataFrame, bins: int = 10) -> DataFrame:
+    """Mean predicted probability and observed readmission rate of the test encounters, per equal-width bin."""
+    scored = test_rows(rows).dropna(subset=list(FEATURES)).withColumn("p", logistic_probability(rows))
+    return (
+        scored.groupBy(F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int").alias("bin"))
+        .agg(
+            F.count("*").alias("encounters"), F.avg("p").alias("mean_probability"),
+            (F.count_if("readmitted_y") / F.count("*")).alias("observed_rate"),
+        )
     )
+
+
+def class_metrics(rows: DataFrame, cutoff: float = LOWERED_CUTOFF) -> DataFrame:
+    """Precision, recall and F1 of the least-squares score for each outcome, with the accuracy over both."""
+    score = fit_least_squares(linear_moments(rows)).score()
+    scored = test_rows(rows).dropna(subset=list(FEATURES)).select("readmitted_y", (score >= cutoff).alias("call"))
+    return per_class_metrics(scored, "readmitted_y", "call")
+
+
+def logistic_cutoff_sweep(rows: DataFrame, cutoffs: Sequence[float] = MODEL_CUTOFFS) -> DataFrame:
+    """Cutoff metrics of the logistic model's probabilities on complete test encounters.
+
+    The model is fitted on complete training rows; its probability is the
+    logistic function of the linear predictor, a Column expression over the
+    feature columns.
+    """
+    scored = complete_rows(test_rows(rows), FEATURES, LABEL).withColumn("probability", logistic_probability(rows))
     sweep = cutoff_sweep(scored, _actual(), "probability", cutoffs)
     return sweep.select("cutoff", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1",
                         "balanced_accuracy", "best")
@@ -284,9 +312,11 @@ def cohort_diagnoses(cohort: DataFrame, k: int = 10) -> DataFrame:
 # --- jobs over a folder of raw tables -------------------------------------------------
 
 
-def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Modelling rows, persisted: every job here reads them in several passes (statistics, then output)."""
-    return modelling_rows(read_table(spark, base_dir, "encounters"), read_table(spark, base_dir, "patients")).persist()
+def _rows(spark: SparkSession, base_dir: str, text: Sequence[str] = ()) -> DataFrame:
+    """Modelling rows with their counts and the ``text`` columns, persisted: every job here reads them in several passes."""
+    encounters = read_table(spark, base_dir, "encounters")
+    columns = ["dataset", *NUMERIC_COLUMNS, *text]
+    return modelling_rows(encounters, read_table(spark, base_dir, "patients"), columns).persist()
 
 
 def numeric_missing_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,15 +324,15 @@ def numeric_missing_encoding_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def level_indicator_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicator_encoding(_rows(spark, base_dir))
+    return indicator_encoding(_rows(spark, base_dir, ENCODED_CATEGORICAL))
 
 
 def level_prevalence_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prevalence_encoding(_rows(spark, base_dir))
+    return prevalence_encoding(_rows(spark, base_dir, ENCODED_CATEGORICAL))
 
 
 def level_impact_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impact_encoding(_rows(spark, base_dir))
+    return impact_encoding(_rows(spark, base_dir, ENCODED_CATEGORICAL))
 
 
 def baseline_confusion_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,24 +383,32 @@ def readmission_logistic_cutoff_sweep_job(spark: SparkSession, base_dir: str) ->
     return logistic_cutoff_sweep(_rows(spark, base_dir))
 
 
+def readmission_class_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return class_metrics(_rows(spark, base_dir))
+
+
+def readmission_probability_calibration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return probability_calibration(_rows(spark, base_dir))
+
+
 def readmission_score_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_density(_rows(spark, base_dir))
 
 
 def readmission_top_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top-risk cohort; its ids and scores are also exported as CSV to a new folder of the shared work folder."""
-    cohort = cut_lineage(top_risk(_rows(spark, base_dir)))
+    cohort = cut_lineage(top_risk(_rows(spark, base_dir, COHORT_TEXT)))
     export_scores(cohort, run_dir(spark, "readmission", "top_risk_scores_csv"))
     return cohort
 
 
 def top_risk_cohort_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    cohort = top_risk(_rows(spark, base_dir))
+    cohort = top_risk(_rows(spark, base_dir, COHORT_TEXT))
     return cohort_counts(cohort, read_table(spark, base_dir, "encounter_meds"))
 
 
 def top_risk_cohort_diagnoses_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort_diagnoses(top_risk(_rows(spark, base_dir)))
+    return cohort_diagnoses(top_risk(_rows(spark, base_dir, COHORT_TEXT)))
 
 
 # --- DuckDB statements of the same results --------------------------------------------

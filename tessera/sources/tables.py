@@ -81,6 +81,41 @@ def sink_csv(df: DataFrame, path: str, null_value: str = "NA") -> None:
     ).csv(path)
 
 
+#: CSV dialect that gives every text back as it was: doubled quotes, no trimming, line breaks inside quotes.
+EXACT_CSV = {
+    "header": True, "nullValue": "NA", "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def stage_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write all rows as headed CSV files in the new folder ``path``, missing values as NA.
+
+    Texts may hold line breaks, so a reader cannot split a file; ``rows_per_file`` bounds the work of one task.
+    """
+    (
+        df.write.mode("errorifexists").options(**EXACT_CSV).option("quoteAll", True)
+        .option("maxRecordsPerFile", rows_per_file).csv(path)
+    )
+
+
+def load_csv(
+    spark: SparkSession, path: str, schema: T.StructType, tokens: tuple[str, ...] = ("", "NA", "?")
+) -> DataFrame:
+    """Read files written by :func:`stage_csv` with their types; a text that equals one of ``tokens`` becomes NULL.
+
+    A line that does not fit ``schema`` fails the read instead of turning into NULLs.
+    """
+    rows = spark.read.options(**EXACT_CSV, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
+    return rows.select(
+        *[
+            F.when(~F.col(f"`{f.name}`").isin(*tokens), F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+            for f in schema.fields
+        ]
+    )
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the stored table.
 
