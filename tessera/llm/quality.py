@@ -30,6 +30,9 @@ MOST_SYMBOLS = 0.01
 #: Half the width of a band, in robust standard deviations of the language's texts.
 BAND = 8.0
 
+#: Least standard deviation of a language, in nats per character: near copies of one text say nothing about others.
+LEAST_SPREAD = 0.02
+
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -92,37 +95,45 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     model fits best. Without any language the statistics decide alone, and the
     perplexity is null. ``row_hash`` tells rows with the same key but other texts apart.
     """
-    rows = df.select(key, F.xxhash64(key, text).alias("row_hash"), text, F.col(lang).cast("string").alias("lang"))
+    marks = F.xxhash64(key, text).alias("row_hash"), F.xxhash64(text).alias("text_hash")
+    rows = df.select(key, *marks, text, F.col(lang).cast("string").alias("lang"))
     symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
     learned = count_grams(rows.where(symbols <= MOST_SYMBOLS * F.length(text)), ORDER, any_characters, text)
     models = fit_char_models(learned, ORDER, any_characters, modified=True)
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def start():
-        def work(keys, marks, texts, langs):
+        def work(keys, marks, text_marks, texts, langs):
             stats = zip(*map(text_statistics, texts), strict=True)
             if (models := shared.value) is None:
-                return keys, marks, *stats, langs, [0] * len(texts), [None] * len(texts)
+                return keys, marks, text_marks, *stats, langs, [0] * len(texts), [None] * len(texts)
             entropy, sizes = models.score(texts)
             own = [models.groups.index(g) if g in models.groups else e.argmin() for g, e in zip(langs, entropy)]
-            return keys, marks, *stats, [models.groups[g] for g in own], sizes, entropy[np.arange(len(own)), own]
+            return keys, marks, text_marks, *stats, [models.groups[g] for g in own], sizes, entropy[np.arange(len(own)), own]
 
         return work
 
     kind = df.schema[key].dataType.simpleString()
     numbers = ", ".join(f"{name} long" for name in STATISTICS)
-    schema = f"`{key}` {kind}, row_hash long, {numbers}, used_lang string, size long, entropy double"
+    schema = f"`{key}` {kind}, row_hash long, text_hash long, {numbers}, used_lang string, size long, entropy double"
     scored = map_columns(rows, schema, start).withColumn("base_failed", failed_rules())
     scored = cut_lineage(scored)
 
+    # copies count once, or many copies of one text would set the band for all others
+    distinct = scored.where("not base_failed").groupBy("used_lang", "text_hash")
     usual = (
-        scored.where("not base_failed")
+        distinct.agg(F.min("entropy").alias("entropy"), F.min("size").alias("size"))
         .groupBy("used_lang")
         .agg(
             F.percentile_approx("entropy", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).alias("q"),
             F.percentile_approx("size", 0.5).alias("usual_size"),
         )
-        .select("used_lang", F.col("q")[1].alias("middle"), ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("spread"), "usual_size")
+        .select(
+            "used_lang",
+            F.col("q")[1].alias("middle"),
+            F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_SPREAD)).alias("spread"),
+            "usual_size",
+        )
     )
     width = BAND * F.col("spread") * F.sqrt(1 + F.col("usual_size") / F.greatest("size", F.lit(1)))
     usual_text = F.abs(F.col("entropy") - F.col("middle")) <= width

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import (
     byte_bpe,
@@ -116,6 +117,15 @@ def test_quality_of_odd_rows(odd_rows, empty_rows):
     assert quality.drop_low_quality(odd_rows).columns == odd_rows.columns
 
 
+def test_copies_do_not_narrow_the_band_of_a_language(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang = 'fr'").select("doc_id", "text", "lang")
+    alone = {r.doc_id for r in quality.judge_quality(rows).where("kept").collect()}
+    copied = rows.where(f"doc_id = {min(alone)}").crossJoin(spark.range(5 * rows.count()))
+    copies = copied.select((F.col("id") + 1_000_000).alias("doc_id"), "text", "lang")
+    kept = {r.doc_id for r in quality.judge_quality(rows.union(copies)).where("kept").collect()}
+    assert len(alone & kept) >= 0.9 * len(alone) > 5
+
+
 def test_personal_data_is_masked(spark, odd_rows, empty_rows):
     # made-up address
     rows = [(1, "Write to a.b@example.com now", 5), (2, None, None)]
