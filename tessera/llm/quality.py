@@ -1,10 +1,11 @@
 """Quality rules: plain text statistics and the perplexity of a character model.
 
 A document fails if it is very short or repeats itself a lot. Of the others, a
-modified Kneser-Ney model of their language, counted over all texts with few signs, gives
+modified Kneser-Ney model of their language, counted over all texts, gives
 the perplexity per character. Every language has its own band of usual values,
-wider for shorter texts. Above it lies text that hardly looks like the language,
-such as menus and strings of signs; below it text of few, common words.
+wider for shorter texts. Above it lies text that hardly looks like the language;
+below it text of few, common words. Menus and strings of signs are told by their
+share of signs, held against what is usual in the language.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ SPACES = " \t\n\v\f\r"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-#: The models learn from texts with at most this share of SYMBOLS, so they find strings of signs unusual.
-MOST_SYMBOLS = 0.01
+#: A text fails if SYMBOLS make up this much more of its characters, without spaces, than in the language's median text.
+MOST_SYMBOLS = 0.06
 
 #: Half the width of a band, in robust standard deviations of the language's texts.
 BAND = 8.0
@@ -92,14 +93,12 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     """``key``, ``row_hash``, the STATISTICS, ``base_failed``, ``perplexity`` and ``kept`` for every row of ``df``.
 
     A null text is an empty one and fails. A row without a language is held against the one whose
-    model fits best. Without any language the statistics decide alone, and the
+    model fits best. Without any language the statistics and signs decide alone, and the
     perplexity is null. ``row_hash`` tells rows with the same key but other texts apart.
     """
     marks = F.xxhash64(key, text).alias("row_hash"), F.xxhash64(text).alias("text_hash")
     rows = df.select(key, *marks, text, F.col(lang).cast("string").alias("lang"))
-    symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-    learned = count_grams(rows.where(symbols <= MOST_SYMBOLS * F.length(text)), ORDER, any_characters, text)
-    models = fit_char_models(learned, ORDER, any_characters, modified=True)
+    models = fit_char_models(count_grams(rows, ORDER, any_characters, text), ORDER, any_characters, modified=True)
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def start():
@@ -117,34 +116,37 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     numbers = ", ".join(f"{name} long" for name in STATISTICS)
     schema = f"`{key}` {kind}, row_hash long, text_hash long, {numbers}, used_lang string, size long, entropy double"
     scored = map_columns(rows, schema, start).withColumn("base_failed", failed_rules())
-    scored = cut_lineage(scored)
+    scored = cut_lineage(scored.withColumn("signs", F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
 
     # copies count once, or many copies of one text would set the band for all others
     distinct = scored.where("not base_failed").groupBy("used_lang", "text_hash")
     usual = (
-        distinct.agg(F.min("entropy").alias("entropy"), F.min("size").alias("size"))
+        distinct.agg(*(F.min(c).alias(c) for c in ("entropy", "size", "signs")))
         .groupBy("used_lang")
         .agg(
             F.percentile_approx("entropy", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).alias("q"),
             F.percentile_approx("size", 0.5).alias("usual_size"),
+            F.percentile_approx("signs", 0.5, 10000).alias("usual_signs"),
         )
         .select(
-            "used_lang",
+            F.col("used_lang").alias("of_lang"),
             F.col("q")[1].alias("middle"),
             F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_SPREAD)).alias("spread"),
             "usual_size",
+            "usual_signs",
         )
     )
     width = BAND * F.col("spread") * F.sqrt(1 + F.col("usual_size") / F.greatest("size", F.lit(1)))
     usual_text = F.abs(F.col("entropy") - F.col("middle")) <= width
-    # one row per language
-    return scored.join(F.broadcast(usual), "used_lang", "left").select(
+    few_signs = F.col("signs") <= F.coalesce("usual_signs", F.lit(0)) + MOST_SYMBOLS
+    # one row per language, and one for texts without any
+    return scored.join(F.broadcast(usual), F.col("used_lang").eqNullSafe(F.col("of_lang")), "left").select(
         key,
         "row_hash",
         *STATISTICS,
         "base_failed",
         F.exp("entropy").alias("perplexity"),
-        (~F.col("base_failed") & F.coalesce(usual_text, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & few_signs & F.coalesce(usual_text, F.lit(True))).alias("kept"),
     )
 
 

@@ -126,6 +126,17 @@ def test_copies_do_not_narrow_the_band_of_a_language(spark, small_dir):
     assert len(alone & kept) >= 0.9 * len(alone) > 5
 
 
+def test_a_language_whose_texts_all_have_signs_is_kept(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang in ('en', 'fr')").select("doc_id", "text", "lang")
+    good = {r.doc_id for r in quality.judge_quality(rows).where("kept").collect()}
+    # made-up price lists: a sign after every third word
+    signs = F.when(F.col("lang") == "fr", F.regexp_replace("text", r"((?:\S+ ){3})", "$1\\$ ")).otherwise(F.col("text"))
+    found = quality.judge_quality(rows.withColumn("text", signs)).join(rows.select("doc_id", "lang"), "doc_id").collect()
+    french = [r.kept for r in found if r.lang == "fr" and r.doc_id in good]
+    assert sum(french) >= 0.9 * len(french) > 5
+    assert all(r.perplexity < 20 for r in found if r.lang == "fr" and r.doc_id in good and r.kept)
+
+
 def test_personal_data_is_masked(spark, odd_rows, empty_rows):
     # made-up address
     rows = [(1, "Write to a.b@example.com now", 5), (2, None, None)]
