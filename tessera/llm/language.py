@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import hashed_sample, map_columns
-from tessera.llm.char_models import CharModels, count_grams, fit_char_models, only_letters
+from tessera.llm.char_models import CharModels, add_rest, count_grams, fit_char_models, only_letters
 from tessera.sources.tables import read_table
 
 ORDER = 4
@@ -30,9 +30,9 @@ class LanguageModel:
     scale: float = 1.0
     limits: np.ndarray | None = None
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
+    def predict(self, texts: list[str | None], rest: list[list[float] | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, probability and whether it is rejected, for each text."""
-        entropy, sizes = self.models.score(texts)
+        entropy, sizes = self.models.score(texts, rest)
         best = entropy.argmin(axis=1)
         lettered = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
         certainty = self.certainty(entropy, sizes, self.scale)
@@ -65,13 +65,14 @@ def fit_language_model(
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def start():
-        def work(texts, langs):
-            entropy, sizes = shared.value.score(texts)
+        def work(texts, langs, rest):
+            entropy, sizes = shared.value.score(texts, rest)
             return langs, entropy.tolist(), sizes
 
         return work
 
     sample = hashed_sample(labelled, key, calibration_rows).select(text, lang)
+    sample = add_rest(sample, models, text)
     rows = map_columns(sample, "lang string, entropy array<double>, size long", start).limit(calibration_rows).collect()
     entropy, sizes = np.array([r.entropy for r in rows]), np.array([r.size for r in rows])
     truth = np.array([models.groups.index(r.lang) for r in rows])
@@ -98,16 +99,16 @@ def identify_languages(df: DataFrame, model: LanguageModel | None, key: str = "d
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        def work(keys, texts):
+        def work(keys, texts, rest):
             if shared.value is None:
                 return keys, [UNDETERMINED] * len(keys), [0.0] * len(keys), [True] * len(keys)
-            return keys, *shared.value.predict(texts)
+            return keys, *shared.value.predict(texts, rest)
 
         return work
 
     kind = df.schema[key].dataType.simpleString()
     return map_columns(
-        df.select(key, text), f"`{key}` {kind}, lang_pred string, score double, rejected boolean", start
+        add_rest(df.select(key, text), model and model.models, text), f"`{key}` {kind}, lang_pred string, score double, rejected boolean", start
     )
 
 

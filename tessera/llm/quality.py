@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_columns
-from tessera.llm.char_models import any_characters, count_grams, fit_char_models
+from tessera.llm.char_models import add_rest, any_characters, count_grams, fit_char_models
 from tessera.sources.tables import cut_lineage, read_table
 
 ORDER = 4
@@ -102,11 +102,11 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def start():
-        def work(keys, marks, text_marks, texts, langs):
+        def work(keys, marks, text_marks, texts, langs, rest):
             stats = zip(*map(text_statistics, texts), strict=True)
             if (models := shared.value) is None:
                 return keys, marks, text_marks, *stats, langs, [0] * len(texts), [None] * len(texts)
-            entropy, sizes = models.score(texts)
+            entropy, sizes = models.score(texts, rest)
             own = [models.groups.index(g) if g in models.groups else e.argmin() for g, e in zip(langs, entropy)]
             return keys, marks, text_marks, *stats, [models.groups[g] for g in own], sizes, entropy[np.arange(len(own)), own]
 
@@ -115,7 +115,7 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     kind = df.schema[key].dataType.simpleString()
     numbers = ", ".join(f"{name} long" for name in STATISTICS)
     schema = f"`{key}` {kind}, row_hash long, text_hash long, {numbers}, used_lang string, size long, entropy double"
-    scored = map_columns(rows, schema, start).withColumn("base_failed", failed_rules())
+    scored = map_columns(add_rest(rows, models, text), schema, start).withColumn("base_failed", failed_rules())
     scored = cut_lineage(scored.withColumn("signs", F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
 
     # copies count once, or many copies of one text would set the band for all others

@@ -111,6 +111,25 @@ def test_character_model_probabilities_add_up(spark):
             assert (total <= 1.0001).all() and (total > 0.5).all()
 
 
+def test_models_beyond_memory_give_the_same_results(spark, small_dir, monkeypatch):
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").limit(60).cache()
+    new = spark.createDataFrame([(1, "Ω the ж"), (2, None), (3, "")], "doc_id long, text string")  # made up
+
+    def results():
+        judged = {r.row_hash: (r.kept, r.perplexity) for r in quality.judge_quality(rows).collect()}
+        model = language.fit_language_model(rows)
+        texts = rows.select("doc_id", "text").union(new)
+        return judged, sorted(map(tuple, language.identify_languages(texts, model).collect()))
+
+    judged, found = results()
+    monkeypatch.setattr(char_models, "MOST_GRAMS", 500)
+    judged_again, found_again = results()
+    assert {k: v[0] for k, v in judged.items()} == {k: v[0] for k, v in judged_again.items()}
+    assert [v[1] for v in judged.values()] == pytest.approx([judged_again[k][1] for k in judged], rel=1e-4)
+    assert [(r[0], r[1], r[3]) for r in found] == [(r[0], r[1], r[3]) for r in found_again]
+    assert [r[2] for r in found] == pytest.approx([r[2] for r in found_again], rel=1e-3)
+
+
 def test_quality_of_odd_rows(odd_rows, empty_rows):
     assert quality.judge_quality(odd_rows).count() == odd_rows.count()
     assert quality.judge_quality(empty_rows).count() == 0
