@@ -3,7 +3,9 @@
 A notice of which at most k characters are changed, split into k + 1 pieces,
 still holds one piece unchanged. One automaton finds the pieces of all notices
 in a text; around each hit a bounded-error match then checks the whole notice
-and reports where it stands and how many edits it has.
+and reports where it stands and how many edits it has. The words that name the
+license are held to more: they are as written or, if long enough, nearly so,
+and never the name of another license.
 """
 
 from __future__ import annotations
@@ -29,9 +31,14 @@ PHRASES = {
 NOTICES = {
     "released under the mit license": "mit",
     "licensed under the mit license": "mit",
+    "released under the bsd license": "bsd",
+    "licensed under the bsd license": "bsd",
+    "released under the gpl license": "gpl",
+    "licensed under the gpl license": "gpl",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "licensed under the apache license version 2": "apache-2",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by sa 4 0": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
     "creative commons attribution sharealike": "cc-by-sa",
     "licensed under the gnu general public license version 3": "gpl-3",
@@ -41,6 +48,14 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification": "bsd",
 }
 
+#: Words that name a license or its version; a notice stands for its license only with its own ones.
+NAMES = frozenset(
+    "mit apache bsd gpl gnu lesser mozilla noncommercial sharealike nc sa nd 2 3 agpl lgpl mpl epl cpl upl isc ncsa zlib".split()
+)
+
+#: Shorter names must be as written, others may have one edit.
+LEAST_EDITED_NAME = 3
+
 #: One edit is allowed for each so many characters of a notice.
 CHARACTERS_PER_EDIT = 10
 
@@ -72,6 +87,26 @@ def _search() -> tuple[ahocorasick.Automaton, dict]:
     return automaton, patterns
 
 
+@lru_cache(maxsize=len(NOTICES))
+def _names(notice: str) -> list[regex.Pattern]:
+    """Patterns for the naming words of a notice, also when written together with the word before or after."""
+    words = notice.split()
+    found = []
+    for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+        if word in NAMES:
+            edits = "{e<=1}" if len(word) >= LEAST_EDITED_NAME else ""
+            others = "|".join(sorted(NAMES - {word}))
+            found.append(regex.compile(rf"\b(?!(?:{others})\b)(?:{before})?(?:{word}){edits}(?:{after})?\b"))
+    return found
+
+
+def _is_named(notice: str, text: str, start: int, end: int) -> bool:
+    """Whether the words from ``start`` to ``end``, taken whole, hold the naming words of the notice."""
+    start, end = text.rfind(" ", 0, start + 1) + 1, text.find(" ", max(start, end - 1))
+    part = text[start : end if end >= 0 else len(text)]
+    return all(name.search(part) for name in _names(notice))
+
+
 def find_notices(words: list[bytes]) -> list[tuple[str, int, int, int]]:
     """``(label, first word, word after the last, edits)`` of every notice among the words, in order.
 
@@ -99,7 +134,7 @@ def find_notices(words: list[bytes]) -> list[tuple[str, int, int, int]]:
             if start < done.get(notice, 0):
                 continue
             stop = end + 1 + len(notice) - piece_end + edits
-            if m := pattern.search(plain, start, stop):
+            if (m := pattern.search(plain, start, stop)) and _is_named(notice, plain, *m.span()):
                 near.append((sum(m.fuzzy_counts) / len(notice), m.start(), m.end(), sum(m.fuzzy_counts), NOTICES[notice]))
                 done[notice] = m.end()
     taken: list[tuple[int, int]] = []

@@ -110,6 +110,22 @@ def test_notices_with_errors_are_found():
     assert found(None) == set()
 
 
+def test_notices_of_other_licenses_are_told_apart():
+    def labels(text):
+        return {n[0] for n in licenses.find_notices(licenses.license_words(text))}
+
+    # made-up sentences
+    assert labels("It is released under the BSD license.") == {"bsd"}
+    assert labels("It is licensed under the GPL license.") == {"gpl"}
+    assert labels("It is released under the ISC license.") == set()
+    assert labels("It is licensed under CC BY-SA 4.0 here.") == {"cc-by-sa"}
+    assert labels("It is licensed under CC BY-ND 4.0 here.") == set()
+    assert labels("Licensed under the GNU General Public License, version 3.") == {"gpl-3"}
+    assert labels("Licensed under the GNU General Public License, version 4.") == set()
+    assert labels("Licensed undr the Apach License, Version 2.0") == {"apache-2"}  # misspelt on purpose
+    assert labels("Released under theMIT Licence") == {"mit"}  # misspelt on purpose
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies on this site and you accept them by reading on, as is usual.</div>
