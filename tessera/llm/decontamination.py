@@ -2,10 +2,12 @@
 
 Texts are turned into templates: a number, a name (a capitalised word within a
 sentence) or a unit becomes a placeholder of its type. Windows of five template
-words are joined by their hash. Where a document and a question agree along one
-alignment, the words behind the placeholders must fit together as well: each
-value of the question stands for one value in the document, as when the same
-question is asked again with other values.
+words are joined by their hash. Windows that are written alike always count. Others
+count where a document and a question agree along one alignment and the words
+behind the placeholders mostly fit together as well: each name or unit of the
+question stands for one in the document, as when the same question is asked
+again with other values. Equal numbers can be different quantities, so each may
+get a value of its own.
 
 Everything runs as DataFrame functions. The questions' windows are broadcast in
 blocks of at most ``BLOCK`` rows, each of about 100 bytes, so a benchmark of any size fits.
@@ -26,6 +28,9 @@ BLOCK = 500_000
 #: A question counts as found if this share of its windows stands in a document.
 LEAST_SHARE = 0.4
 
+#: Share of the places of names and units that must fit together along an alignment.
+LEAST_FITTING = 0.8
+
 NAME, NUMBER, UNIT = "\u0002", "\u0001", "\u0003"
 UNITS = (
     "mm cm m km g kg mg l ml s ms h min inch inches foot feet yard yards mile miles meter meters metre metres gram "
@@ -50,11 +55,12 @@ def _slots() -> list[Column]:
 
 
 def template_windows(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``place``, ``window``, ``first`` and ``last`` for each word of each text.
+    """``key``, ``place``, ``window``, ``written``, ``first``, ``last`` and ``slot`` for each word of each text.
 
-    ``window`` is the hash of the template window that starts at the word, ``first``
-    and ``last`` are hashes of the window's outer words as written. At the end of a
-    text, where no whole window starts, ``last`` is null.
+    ``window`` is the hash of the template window that starts at the word, ``written`` that
+    of the same words as written, ``first`` and ``last`` are hashes of its outer words as
+    written. At the end of a text, where no whole window starts, ``last`` is null.
+    ``slot`` is 2 for a number, 1 for a name or unit, and 0 for other words.
     """
     last = WINDOW - 1
     unit = F.xxhash64(F.lit(UNIT))
@@ -72,9 +78,10 @@ def template_windows(df: DataFrame, key: str, text: str) -> DataFrame:
                     "template",
                     lambda x, i: F.struct(
                         F.xxhash64(x, *(F.get("template", i + k) for k in range(1, WINDOW))).alias("window"),
+                        F.xxhash64(*(F.get("plain", i + k) for k in range(WINDOW))).alias("written"),
                         F.get("plain", i).alias("first"),
                         F.get("plain", i + last).alias("last"),
-                        (x.isin(*_slots())).cast("int").alias("slot"),
+                        F.when(x == F.xxhash64(F.lit(NUMBER)), 2).when(x.isin(*_slots()), 1).otherwise(0).alias("slot"),
                     ),
                 )
             ).alias("place", "at"),
@@ -84,16 +91,28 @@ def template_windows(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """``item``, ``place``, ``window``, ``asked_first``, ``asked_last`` and ``n_windows`` of the questions' telling windows.
+    """The questions' telling windows, with the columns of :func:`template_windows` and ``n_windows``.
 
     A window tells something if at least three of its words are no placeholders.
+    Outer words are ``asked_first`` and ``asked_last``, and ``slot_first`` and ``slot_last`` tell their kinds.
     """
-    whole = Window.partitionBy(item).orderBy("place").rowsBetween(0, WINDOW - 1)
+    in_order = Window.partitionBy(item).orderBy("place")
+    whole = in_order.rowsBetween(0, WINDOW - 1)
     found = (
         template_windows(benchmark.where(F.col(text).isNotNull()).dropDuplicates([item]), item, text)
-        .withColumn("slots", F.sum("slot").over(whole))
+        .withColumn("slots", F.sum((F.col("slot") > 0).cast("int")).over(whole))
+        .withColumn("slot_last", F.lead("slot", WINDOW - 1).over(in_order))
         .where(F.col("last").isNotNull() & (F.col("slots") <= WINDOW - 3))
-        .select(F.col(item).alias("item"), "place", "window", F.col("first").alias("asked_first"), F.col("last").alias("asked_last"))
+        .select(
+            F.col(item).alias("item"),
+            "place",
+            "window",
+            F.col("written").alias("asked_written"),
+            F.col("first").alias("asked_first"),
+            F.col("last").alias("asked_last"),
+            F.col("slot").alias("slot_first"),
+            "slot_last",
+        )
     )
     sizes = found.groupBy("item").agg(F.count("*").alias("n_windows"))
     return cut_lineage(found.join(sizes, "item"))
@@ -112,34 +131,47 @@ def find_leaks(
     windows = question_windows(benchmark, item)
     blocks = max(1, -(-windows.count() // BLOCK))
     places = template_windows(df.where(F.col(text).isNotNull()), key, text).select(
-        F.col(key).alias("key"), F.col("place").alias("at"), "window", "first", "last"
+        F.col(key).alias("key"), F.col("place").alias("at"), "window", "written", "first", "last"
     )
     parts = [windows.where(F.pmod("window", F.lit(blocks)) == block) for block in range(blocks)]
     matches = cut_lineage(reduce(DataFrame.union, (places.join(F.broadcast(part), "window") for part in parts)))
 
-    # along one alignment, each value of the question must stand for one value of the document
+    # along one alignment, each name or unit of the question should stand for one of the document
     aligned = matches.withColumn("shift", F.col("at") - F.col("place"))
-    pairs = F.array(
-        F.struct(F.col("asked_first").alias("asked"), F.col("first").alias("own")),
-        F.struct(F.col("asked_last").alias("asked"), F.col("last").alias("own")),
+    alignment = ["key", "item", "shift"]
+    names = "spot", "slot", "asked", "own"
+    ends = F.array(
+        *(
+            F.struct(*(c.alias(name) for c, name in zip(end, names, strict=True)))
+            for end in (
+                (F.col("place"), F.col("slot_first"), F.col("asked_first"), F.col("first")),
+                (F.col("place") + WINDOW - 1, F.col("slot_last"), F.col("asked_last"), F.col("last")),
+            )
+        )
     )
     fitting = (
-        aligned.select("key", "item", "shift", F.inline(pairs))
-        .groupBy("key", "item", "shift", "asked")
-        .agg(F.min("own").alias("least"), F.max("own").alias("most"))
-        .groupBy("key", "item", "shift")
-        .agg(
-            F.max(F.col("least") != F.col("most")).alias("torn"),
-            F.max(F.col("least") != F.col("asked")).alias("changed"),
-        )
-        .where("not torn")
+        aligned.where("written <> asked_written")
+        .select(*alignment, F.inline(ends))
+        .where("slot = 1")
+        .groupBy(*alignment, "asked", "own")
+        .agg(F.countDistinct("spot").alias("n"))
+        .groupBy(*alignment, "asked")
+        .agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+        .groupBy(*alignment)
+        .agg((F.sum("most") / F.sum("n")).alias("fitting"))
+    )
+    literal = F.col("written") == F.col("asked_written")
+    counted = (
+        aligned.join(fitting, alignment, "left")
+        .where(literal | (F.coalesce("fitting", F.lit(1.0)) >= LEAST_FITTING))
+        .groupBy(*[*alignment, "place", "n_windows"])
+        .agg(F.max(~literal).alias("changed"))
     )
     return (
-        aligned.join(fitting, ["key", "item", "shift"])
-        .groupBy("key", "item")
-        .agg((F.countDistinct("place") / F.first("n_windows")).alias("share"), F.max("changed").alias("changed"))
-        .where(F.col("share") >= LEAST_SHARE)
-        .select(F.col("key").alias(key), F.col("item").alias(item), "share", "changed")
+        counted.groupBy("key", "item")
+        .agg(F.countDistinct("place").alias("n"), F.first("n_windows").alias("n_windows"), F.max("changed").alias("changed"))
+        .where(F.col("n") >= LEAST_SHARE * F.col("n_windows"))
+        .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("n") / F.col("n_windows")).alias("share"), "changed")
     )
 
 

@@ -90,6 +90,20 @@ def test_questions_with_other_values_are_found(spark, empty_rows, odd_rows):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_equal_numbers_can_get_different_values(spark):
+    # made-up questions
+    asked = "Then Anna buys 3 apples and 3 pears at the market and Anna carries them all home in her new basket today."
+    rows = [
+        (1, asked.replace("Anna", "Ben").replace("3 apples", "4 apples").replace("3 pears", "7 pears")),
+        (2, asked.replace("3 pears", "7 pears")),
+        (3, asked.replace("and Anna", "and Carl")),
+    ]
+    documents = spark.createDataFrame([(k, f"Well. {t}") for k, t in rows], "doc_id long, text string")
+    found = decontamination.find_leaks(documents, spark.createDataFrame([(1, asked)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.changed) for r in found.collect())[:2] == [(1, True), (2, True)]
+    assert {r.doc_id for r in found.collect()} == {1, 2, 3}
+
+
 def test_languages_of_held_out_rows(spark, small_dir, empty_rows):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.fit_language_model(rows.where("doc_id % 4 <> 2"))
