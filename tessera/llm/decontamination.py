@@ -25,8 +25,12 @@ from tessera.sources.tables import cut_lineage, read_table
 WINDOW = 5
 BLOCK = 500_000
 
-#: A question counts as found if this share of its windows stands in a document.
+#: A question counts as found if this share of its windows stands in a document, and at least so many or all of them.
 LEAST_SHARE = 0.4
+LEAST_WINDOWS = 6
+
+#: So many windows in a row (30 words) are enough, however long the question is.
+LONG_RUN = 26
 
 #: Share of the places of names and units that must fit together along an alignment.
 LEAST_FITTING = 0.8
@@ -91,10 +95,10 @@ def template_windows(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """The questions' telling windows, with the columns of :func:`template_windows` and ``n_windows``.
+    """The questions' telling windows, with the columns of :func:`template_windows`, ``number`` and ``n_windows``.
 
     A window tells something if at least three of its words are no placeholders.
-    Outer words are ``asked_first`` and ``asked_last``, and ``slot_first`` and ``slot_last`` tell their kinds.
+    ``number`` counts these windows within a question. Outer words are ``asked_first`` and ``asked_last``, and ``slot_first`` and ``slot_last`` tell their kinds.
     """
     in_order = Window.partitionBy(item).orderBy("place")
     whole = in_order.rowsBetween(0, WINDOW - 1)
@@ -106,6 +110,7 @@ def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "t
         .select(
             F.col(item).alias("item"),
             "place",
+            F.row_number().over(in_order).alias("number"),
             "window",
             F.col("written").alias("asked_written"),
             F.col("first").alias("asked_first"),
@@ -164,13 +169,17 @@ def find_leaks(
     counted = (
         aligned.join(fitting, alignment, "left")
         .where(literal | (F.coalesce("fitting", F.lit(1.0)) >= LEAST_FITTING))
-        .groupBy(*[*alignment, "place", "n_windows"])
+        .groupBy(*[*alignment, "place", "number", "n_windows"])
         .agg(F.max(~literal).alias("changed"))
     )
+    in_order = Window.partitionBy(*alignment).orderBy("number")
+    needed = F.least("n_windows", F.greatest(LEAST_SHARE * F.col("n_windows"), F.lit(LEAST_WINDOWS)))
     return (
-        counted.groupBy("key", "item")
-        .agg(F.countDistinct("place").alias("n"), F.first("n_windows").alias("n_windows"), F.max("changed").alias("changed"))
-        .where(F.col("n") >= LEAST_SHARE * F.col("n_windows"))
+        counted.withColumn("run", F.col("number") - F.row_number().over(in_order))
+        .withColumn("length", F.count("*").over(Window.partitionBy(*alignment, "run")))
+        .groupBy("key", "item")
+        .agg(F.countDistinct("place").alias("n"), F.first("n_windows").alias("n_windows"), F.max("changed").alias("changed"), F.max("length").alias("longest"))
+        .where((F.col("n") >= needed) | (F.col("longest") >= LONG_RUN))
         .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("n") / F.col("n_windows")).alias("share"), "changed")
     )
 

@@ -104,6 +104,20 @@ def test_equal_numbers_can_get_different_values(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2, 3}
 
 
+def test_long_quotes_are_found_and_short_likenesses_are_not(spark):
+    # made-up questions
+    long = " ".join(f"w{'abcdefghij'[i % 10]}{'klmnopqrstuvwxyzabcd'[i // 10]}" for i in range(200))
+    asked = [(1, long), (2, "What is the capital of France?")]
+    rows = [
+        (1, "So it says: " + " ".join(long.split()[70:130]) + " and more."),
+        (2, "Madrid is the capital of Spain and a large city."),
+        (3, "They ask: What is the capital of France? Nobody knows."),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_leaks(documents, spark.createDataFrame(asked, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2)}
+
+
 def test_languages_of_held_out_rows(spark, small_dir, empty_rows):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.fit_language_model(rows.where("doc_id % 4 <> 2"))
