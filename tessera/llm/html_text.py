@@ -45,6 +45,13 @@ MARKS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Of these, the ones for things besides the article that often are articles themselves, such as comments and teasers.
+BESIDE = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promotion related replies reply "
+    "sponsor sponsored".split()
+)
+ARTICLES = frozenset(("article", "main"))
+
 MOST_LINKS = 0.5
 LONG = 70
 LEAST_STOP_WORDS = 0.2
@@ -65,11 +72,35 @@ class Block:
     article: int
 
 
+@dataclass(slots=True)
+class Element:
+    """An open block element: whether its name or class marks boilerplate, and the number of its article."""
+
+    name: str
+    outer: Element | None = None
+    named: bool = False
+    marks: frozenset[str] | set[str] = frozenset()
+    article: int = 0
+    holds_article: bool = False
+    boilerplate: bool = False
+
+
+def _mark_boilerplate(elements: list[Element], beside: frozenset[str]) -> bool:
+    """Decide which elements are boilerplate; whether an article is left.
+
+    Class words play no part for articles and what holds them, except those in ``beside``.
+    """
+    for e in elements:
+        marks = e.marks & beside if e.holds_article else e.marks
+        e.boilerplate = e.named or bool(marks) or (e.outer is not None and e.outer.boilerplate)
+    return any(e.name in ARTICLES and not e.boilerplate for e in elements)
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with their share of link text and where they stand."""
-    blocks: list[Block] = []
-    # open block elements: name, whether they or an outer one are boilerplate, and the number of their article
-    inside: list[tuple[str, bool, int]] = [("", False, 0)]
+    found: list[tuple[str, float, Element]] = []
+    inside = [Element("")]
+    elements = inside[:]
     parts: list[str] = []
     linked = articles = 0
     in_link = False
@@ -84,7 +115,7 @@ def page_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         raw = "".join(parts)
         if text := " ".join(unescape(raw).split()):
-            blocks.append(Block(text, linked / len(raw), *inside[-1][1:]))
+            found.append((text, linked / len(raw), inside[-1]))
         parts.clear()
         linked = 0
 
@@ -103,20 +134,31 @@ def page_blocks(html: str | None) -> list[Block]:
         if name in UNCLOSED:
             continue
         if tag[2]:
-            if any(name == open_name for open_name, _, _ in inside):
-                while inside.pop()[0] != name:
+            if any(name == e.name for e in inside):
+                while inside.pop().name != name:
                     pass
             continue
-        _, boilerplate, article = inside[-1]
-        if name in ("article", "main") and not boilerplate and not article:
-            articles += 1
-            article = articles
-        marks = {part for value in _NAMES.findall(tag[4]) for part in re.split("[^a-z]+", value.lower())}
-        own = name in BOILERPLATE or name == "header" and not article or bool(marks & MARKS) and name not in ("html", "body")
-        inside.append((name, boilerplate or own, article))
+        outer = inside[-1]
+        article = outer.article
+        if name in ARTICLES:
+            if not article and not any(e.named for e in inside):
+                articles += 1
+                article = articles
+            e = outer
+            while e and not e.holds_article:
+                e.holds_article = True
+                e = e.outer
+        marks = {part for value in _NAMES.findall(tag[4]) for part in re.split("[^a-z]+", value.lower())} & MARKS
+        named = name in BOILERPLATE or name == "header" and not article
+        element = Element(name, outer, named, marks if name not in ("html", "body") else frozenset(), article, name in ARTICLES)
+        inside.append(element)
+        elements.append(element)
     add(html[at:] if not html[at:].startswith("<") else "")
     close()
-    return blocks
+    # if all articles stand in comments or the like by their class words, these words mean something else
+    if not _mark_boilerplate(elements, BESIDE):
+        _mark_boilerplate(elements, frozenset())
+    return [Block(text, links, e.boilerplate, e.article) for text, links, e in found]
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:

@@ -126,6 +126,20 @@ def test_notices_of_other_licenses_are_told_apart():
     assert labels("Released under theMIT Licence") == {"mit"}  # misspelt on purpose
 
 
+@pytest.mark.parametrize(
+    "wrapper", ['div class="content-sidebar-wrap"', 'main class="has-sidebar"', 'article class="social"', "article"]
+)
+def test_marked_wrappers_keep_their_article(wrapper):
+    # made-up page
+    inner = "<p>The first paragraph is long enough to be the text of a page by itself, as all can see.</p>"
+    if wrapper.startswith("div"):
+        inner = f"<p>Menu</p><article>{inner}</article>"
+    page = f"""<body><{wrapper}>{inner}</{wrapper.split()[0]}><div class="comments"><article>
+    <p>The reader writes that this is the best of all the pages on the web, and it is so.</p></article></div></body>"""
+    text = "\n".join(b.text for b in html_text.main_blocks(html_text.page_blocks(page)))
+    assert text == "The first paragraph is long enough to be the text of a page by itself, as all can see."
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies on this site and you accept them by reading on, as is usual.</div>
