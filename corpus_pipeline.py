@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, decontamination, personal_data, quality, simhash
 from tessera.sources.tables import read_table, run_dir, write_table
@@ -36,8 +37,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of each document."""
-    return byte_bpe.encode_bytes(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """The token ids of each document, and a digest of the bytes they decode to, to hold against its text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode_bytes(byte_bpe.encode_bytes(docs, path), path)
+    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

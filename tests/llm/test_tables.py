@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (
     byte_bpe,
     char_models,
@@ -207,6 +208,12 @@ def test_token_files_hold_all_documents_in_order(spark, odd_rows, tmp_path, monk
     assert [r.start for r in stored] == [0, *itertools.accumulate(r.n_tokens for r in stored)][:-1]
 
 
+def test_stored_ids_decode_to_their_texts(spark, odd_rows, odd_dir):
+    coded = corpus_pipeline.encode(spark, odd_rows, odd_dir).select("doc_id", "decoded_sha256").collect()
+    texts = odd_rows.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).collect()
+    assert sorted(map(str, map(tuple, coded))) == sorted(map(str, map(tuple, texts)))
+
+
 def test_other_operators_keep_every_row(odd_rows, empty_rows):
     import os
 
