@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from tessera.llm.batches import map_columns
+from tessera.llm.batches import map_columns, slices
 from tessera.llm.pretokens import SPLIT_PATTERN, ChunkEncoder
 from tessera.sources.tables import read_table
 
 #: One character for each byte; none is white space or has a meaning to sentencepiece.
 BYTE_CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
 
+#: Tokens decoded in one go; bounds the memory that long texts take.
+TOKENS_AT_ONCE = 1 << 20
+
 
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a rank file, by rank; each line holds a token in base64 and its rank."""
@@ -63,23 +68,31 @@ class ByteBpe:
     """Encodes and decodes with the vocabulary of one rank file."""
 
     def __init__(self, path: str):
-        self.tokens = read_ranks(path)
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(self.tokens))
+        tokens = read_ranks(path)
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
+        self.stored = np.frombuffer(b"".join(tokens), np.uint8)  # all tokens by rank
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.encoder = ChunkEncoder(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         parts = [self.split(chunk) for chunk in chunks]
         coded = self.pieces.encode([_as_characters(p.encode()) for ps in parts for p in ps], num_threads=1)
         coded = iter(coded)
-        return [[i for _ in ps for i in next(coded)] for ps in parts]
+        return [array("I", [i for _ in ps for i in next(coded)]).tobytes() for ps in parts]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and the number of tokens of each text."""
         return self.encoder.encode(texts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """All bytes that the ids stand for, in a row."""
+        sizes, starts = self.sizes[ids], self.starts[ids]
+        # within a token each byte follows the one before it; a token's first byte is a jump
+        steps = np.ones(int(sizes.sum()), np.int64)
+        steps[np.cumsum(sizes) - sizes] = starts - np.concatenate([[0], (starts + sizes - 1)[:-1]])
+        return self.stored[np.cumsum(steps)]
 
 
 @lru_cache(maxsize=1)
@@ -120,12 +133,20 @@ def decode_bytes(df: DataFrame, ranks_path: str, key: str = "doc_id", ids: str =
     """``key``, ``ids`` and ``decoded`` (the bytes that the ids stand for) for every row of ``df``."""
     name = _share(df.sparkSession, ranks_path)
 
-    def start():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
-        return lambda keys, coded: (keys, coded, [vocabulary.decode(x or ()) for x in coded])
+        for batch in slices(batches):
+            coded = batch.column(1)
+            flat = coded.flatten().to_numpy()
+            parts = [vocabulary.decode(flat[i : i + TOKENS_AT_ONCE]) for i in range(0, len(flat), TOKENS_AT_ONCE)]
+            ends = np.cumsum(coded.value_lengths().fill_null(0).to_numpy())
+            offsets = np.concatenate([[0], np.cumsum(vocabulary.sizes[flat])])[np.concatenate([[0], ends])]
+            data = [pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(b"".join(parts))]
+            decoded = pa.Array.from_buffers(pa.binary(), len(coded), [None, *data])
+            yield pa.RecordBatch.from_arrays([batch.column(0), coded, decoded], names=[key, ids, "decoded"])
 
     kind = df.schema[key].dataType.simpleString()
-    return map_columns(df.select(key, ids), f"`{key}` {kind}, `{ids}` array<int>, decoded binary", start)
+    return df.select(key, F.col(ids).cast("array<int>")).mapInArrow(run, f"`{key}` {kind}, `{ids}` array<int>, decoded binary")
 
 
 def byte_bpe_round_trip_job(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:

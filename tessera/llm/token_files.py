@@ -30,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from tessera.llm.batches import map_columns, slices
-from tessera.llm.pretokens import ChunkEncoder
+from tessera.llm.pretokens import ChunkEncoder, byte_level_tokens, encode_joined
 from tessera.sources.tables import read_table, run_dir
 
 BLOCK_TOKENS = 1 << 20
@@ -67,13 +68,10 @@ def unpack(control: bytes, data: bytes) -> np.ndarray:
 def _encoder(name: str) -> ChunkEncoder:
     """The tokenizer for this Python process; workers live on from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return ChunkEncoder(
-        lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-    )
+    sizes = np.array([len(token) for token in byte_level_tokens(tokenizer)])
+    return ChunkEncoder(lambda chunks: encode_joined(tokenizer, sizes, chunks))
 
 
 def encode_texts(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:

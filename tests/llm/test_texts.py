@@ -36,7 +36,7 @@ def test_byte_bpe_agrees_with_another_tokenizer_and_round_trips(vocabulary, othe
     ids, sizes = vocabulary.encode([text])
     assert ids.tolist() == other_tokenizer.encode_ordinary(text)
     assert sizes.tolist() == [len(ids)]
-    assert vocabulary.decode(ids.tolist()) == text.encode()
+    assert vocabulary.decode(ids).tobytes() == text.encode()
 
 
 @given(st.lists(st.integers(0, 2**32 - 1)))
