@@ -83,6 +83,27 @@ def chi_square_1df_upper(x: float) -> float:
     return math.erfc(math.sqrt(max(x, 0.0) / 2.0))
 
 
+def chi_square_upper(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution: the regularised upper incomplete gamma function Q(df/2, x/2)."""
+    a, x = df / 2, x / 2
+    if x <= 0:
+        return 1.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1:  # the series of the lower tail
+        term = total = 1 / a
+        k = a
+        while term > total * 1e-16:
+            k += 1
+            term *= x / k
+            total += term
+        return max(0.0, 1 - front * total)
+    # the continued fraction of the upper tail, from its far end
+    fraction = 0.0
+    for k in range(200 + 4 * math.isqrt(int(a) + 1), 0, -1):
+        fraction = k * (a - k) / (x + 2 * k + 1 - a + fraction)
+    return front / (x + 1 - a + fraction)
+
+
 def clopper_pearson(successes: int, trials: int, level: float = 0.95) -> tuple[float, float]:
     """Exact two-sided binomial confidence interval for a proportion."""
     alpha = 1.0 - level

@@ -138,15 +138,18 @@ def profile_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
 
 
 def profile_cardinality_approx(
-    df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 100
+    df: DataFrame, cols: Sequence[str] | None = None, log_buckets: int = 14, exact_below: int = 100
 ) -> DataFrame:
-    """Distinct non-NULL values per column: HyperLogLog++ estimates, but exact counts under ``exact_below`` values.
+    """Distinct non-NULL values per column: estimates of HyperLogLog sketches, but exact counts under ``exact_below`` values.
 
-    Columns whose estimate lies below twice that number are counted in a second
-    pass, which shuffles only their few values.
+    A sketch has ``2 ** log_buckets`` small registers; each task fills its own and they merge
+    without seeing a value again. The relative error is about 0.8% at 14. Columns whose
+    estimate lies below twice ``exact_below`` are counted in a second pass, which shuffles only
+    their few values.
     """
     cols = list(cols or df.columns)
-    found = df.agg(*[F.approx_count_distinct(_c(c), rsd).alias(str(i)) for i, c in enumerate(cols)]).first()
+    sketches = [F.hll_sketch_agg(_c(c).cast("string"), F.lit(log_buckets)) for c in cols]
+    found = df.agg(*[F.coalesce(F.hll_sketch_estimate(x), F.lit(0)).alias(str(i)) for i, x in enumerate(sketches)]).first()
     counts = dict(zip(cols, found, strict=True))
     few = [c for c in cols if counts[c] < 2 * exact_below]
     if few:

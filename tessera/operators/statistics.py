@@ -1,19 +1,24 @@
 """Statistics behind common charts, computed as aggregates.
 
-Correlations and trends are sums of products gathered in one aggregate; order
-statistics use Spark's exact ``percentile`` (partial aggregation of value
-counts) or ``percentile_approx`` when an error bound is acceptable. Charts
-are returned as the tables they would draw.
+Correlations and trends are sums of products gathered in one aggregate. Order
+statistics are exact (see :mod:`tessera.operators.quantiles`), or come from
+``percentile_approx`` when an error bound is acceptable. Charts are returned as the
+tables they would draw.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import permutations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.distributions import chi_square_upper
+from tessera.operators.quantiles import exact_quantiles, order_statistics
+from tessera.operators.task_sums import summed_arrays
 
 
 def _c(name: str) -> Column:
@@ -170,8 +175,8 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Hinges are medians of the lower and upper halves (each including the
     middle value for odd n); whiskers are the most extreme values within 1.5
-    hinge spreads; ``outliers`` counts values beyond them. Three aggregate
-    passes: counts, the exact order statistics at the needed ranks, then the
+    hinge spreads; ``outliers`` counts values beyond them. The hinges come
+    from exact order statistics; one more aggregate gives the
     whisker extremes together with the outlier counts.
     """
     cols = list(cols)
@@ -182,28 +187,26 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         df.unpersist()
 
 
+def _hinge_ranks(n: int) -> dict[str, tuple[int, int]]:
+    """The two middle ranks of the lower half, the whole and the upper half of ``n`` values."""
+    m = (n + 1) // 2
+    return {
+        "lh": ((m + 1) // 2, (m + 2) // 2),
+        "med": ((n + 1) // 2, (n + 2) // 2),
+        "uh": (n - m + (m + 1) // 2, n - m + (m + 2) // 2),
+    }
+
+
 def _box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    counts = df.agg(*[F.count(_c(c)).alias(c) for c in cols]).first()
-    aggs = []
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("name"), _c(c).cast("double").alias("value")) for c in cols]))
+    )
+    found = order_statistics(stacked, "name", "value", lambda n: {r for pair in _hinge_ranks(n).values() for r in pair})
+    hinges: dict[str, float | None] = {}
     for i, c in enumerate(cols):
-        n = counts[c]
-        if not n:
-            aggs += [F.lit(None).cast("double").alias(f"{i}__{q}") for q in ("lh", "med", "uh")]
-            continue
-        m = (n + 1) // 2
-        ranks = {
-            "lh": ((m + 1) // 2, (m + 2) // 2),
-            "med": ((n + 1) // 2, (n + 2) // 2),
-            "uh": (n - m + (m + 1) // 2, n - m + (m + 2) // 2),
-        }
-        for q, (r1, r2) in ranks.items():
-            # a share between two ranks gives exactly the value of the upper one
-            low, high = (
-                F.expr(f"percentile_disc({(r - 0.5) / n!r}D) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
-                for r in (r1, r2)
-            )
-            aggs.append(((low + high) / 2).alias(f"{i}__{q}"))
-    hinges = df.agg(*aggs).first()
+        n, own = found.get(c, (0, {}))
+        for q, (r1, r2) in _hinge_ranks(n).items():
+            hinges[f"{i}__{q}"] = (own[r1] + own[r2]) / 2 if n else None
     # Values beyond a whisker are exactly those beyond its fence (the whisker is
     # the most extreme value inside the fence), so one aggregate gives both.
     aggs2 = []
@@ -240,136 +243,142 @@ def density_by_group(df: DataFrame, col: str, by: str, points: int = 512) -> Dat
 
     Bandwidth ``0.9 * min(sd, IQR / 1.34) * n^-0.2`` (falling back to sd, then
     1, when the minimum is 0). Values are first collapsed to distinct values
-    with counts; each distinct value then adds its weighted kernel to every
-    grid point, and the per-point sums combine map-side, so the shuffle
-    carries at most ``points`` rows per group and task.
+    with counts. Each task then adds up one vector of ``points`` numbers per group,
+    so groups should be few.
     """
     x = _c(col).cast("double")
-    present = df.where(x.isNotNull())
-    stats = present.groupBy(_c(by).alias("g")).agg(
-        F.count(x).alias("n"),
-        F.stddev_samp(x).alias("sd"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-    )
-    iqr = F.col("q")[1] - F.col("q")[0]
-    lo_bw = F.least(F.coalesce(F.col("sd"), F.lit(0.0)), iqr / F.lit(1.34))
-    base = (
-        F.when(lo_bw > 0, lo_bw)
-        .when(F.coalesce(F.col("sd"), F.lit(0.0)) > 0, F.col("sd"))
-        .otherwise(F.lit(1.0))
-    )
-    bw = stats.select(
-        "g", "n",
-        (F.lit(0.9) * base * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
-        "lo", "hi",
+    present = df.where(x.isNotNull() & ~F.isnan(x)).select(_c(by).alias("g"), x.alias("v"))
+    quartiles = exact_quantiles(present, "g", "v", (0.25, 0.75))
+    stats = present.groupBy("g").agg(
+        F.count("v").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("low"), F.max("v").alias("high")
     )
-    bw = bw.withColumns({"start": F.col("lo") - 3 * F.col("h"), "step": (F.col("hi") - F.col("lo") + 6 * F.col("h")) / F.lit(points - 1)})
-    distinct = present.groupBy(_c(by).alias("g"), x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    # The per-group bandwidth table has one row per group value: broadcast is bounded by the group count.
-    with_bw = distinct.join(F.broadcast(bw), "g")
-    grid = with_bw.select(
-        "g", "n", "h", "start", "step", "v", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
-    xp = F.col("start") + F.col("point") * F.col("step")
-    kernel = F.exp(-F.pow((xp - F.col("v")) / F.col("h"), 2) / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    dens = grid.groupBy("g", "point").agg(
-        (F.sum(F.col("w") * kernel) / F.first("n")).alias("density"),
-        F.first(xp).alias("x"),
-        F.first("h").alias("bandwidth"),
-    )
-    return dens.select(F.col("g").alias(by), F.col("point").cast("int").alias("point"), "x", "density", "bandwidth")
+    groups = []
+    for r in stats.collect():
+        sd = r["sd"] or 0.0
+        q1, q3 = quartiles[r["g"]]
+        width = 0.9 * (min(sd, (q3 - q1) / 1.34) or sd or 1.0) * r["n"] ** -0.2
+        grid = np.linspace(r["low"] - 3 * width, r["high"] + 3 * width, points)
+        groups.append((r["g"], r["n"], width, grid))
+    kind = dict(present.dtypes)["g"]
+    schema = f"`{by}` {kind}, point int, x double, density double, bandwidth double"
+    if not groups:
+        return df.sparkSession.createDataFrame([], schema)
+    places = df.sparkSession.createDataFrame([(i, g[0]) for i, g in enumerate(groups)], f"i int, place_g {kind}")
+    counted = present.groupBy("g", "v").agg(F.count("v").alias("w"))
+    counted = counted.join(F.broadcast(places), F.col("g").eqNullSafe(F.col("place_g"))).select("i", "v", "w")
+
+    def kernels(rows: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(groups), points))
+        for i in np.unique(rows[:, 0]).astype(int):
+            _, v, w = rows[rows[:, 0] == i].T
+            _, _, width, grid = groups[i]
+            total[i] = w @ np.exp(-(((grid - v[:, None]) / width) ** 2) / 2)
+        return total
+
+    sums = summed_arrays(counted, len(groups) * points, kernels).reshape(len(groups), points)
+    rows = [
+        (g, k, float(grid[k]), float(own[k] / (n * width * math.sqrt(2 * math.pi))), width)
+        for (g, n, width, grid), own in zip(groups, sums, strict=True)
+        for k in range(points)
+    ]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def pair_panels(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Scatter-matrix table: per ordered column pair, moments, r and a binned trend of b over a.
 
-    For every pair (a, b): complete-row count, means, sample standard
+    For every pair (a, b), over the rows that have both: their count, means, sample standard
     deviations and covariance (the ellipse), Pearson r, and for each of
-    ``bins`` equal-width bins of a, the row count and mean of b. Each row is
-    expanded once per column (not per pair) to compute the bin means.
+    ``bins`` equal-width bins of a, the row count and mean of b. All sums are products of
+    three matrices: the values (0 where missing), their squares, and which values are present.
+    Values are taken from the middle of their column's range, so that squares keep their digits.
     """
     cols = list(cols)
-    moments = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            if i == j:
-                continue
-            a, b = _c(cols[i]).cast("double"), _c(cols[j]).cast("double")
-            both = a.isNotNull() & b.isNotNull()
-            tag = f"m{i}_{j}"
-            moments += [
-                F.count_if(both).alias(f"{tag}__n"),
-                F.avg(F.when(both, a)).alias(f"{tag}__mean_a"),
-                F.avg(F.when(both, b)).alias(f"{tag}__mean_b"),
-                F.stddev_samp(F.when(both, a)).alias(f"{tag}__sd_a"),
-                F.stddev_samp(F.when(both, b)).alias(f"{tag}__sd_b"),
-                F.covar_samp(a, b).alias(f"{tag}__cov"),
-                F.corr(a, b).alias(f"{tag}__r_raw"),
-            ]
-    ranges = df.agg(*[F.min(_c(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
-                    *[F.max(_c(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-    wide = df.agg(*moments)
-    rows = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            if i == j:
+    k = len(cols)
+    ranges = df.agg(
+        *[F.min(_c(c).cast("double")).alias(f"low{i}") for i, c in enumerate(cols)],
+        *[F.max(_c(c).cast("double")).alias(f"high{i}") for i, c in enumerate(cols)],
+    ).first()
+    low = np.array([ranges[f"low{i}"] if ranges[f"low{i}"] is not None else 0.0 for i in range(k)])
+    high = np.array([ranges[f"high{i}"] if ranges[f"high{i}"] is not None else 0.0 for i in range(k)])
+    middle = (low + high) / 2
+    width = np.where(high > low, (high - low) / bins, 1.0)
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        present = ~np.isnan(rows)
+        x, p = np.where(present, rows - middle, 0.0), present.astype(float)
+        moments = np.stack([p.T @ p, x.T @ p, (x * x).T @ p, x.T @ x])
+        trend = np.zeros((k, bins, 2, k))
+        for i in range(k):
+            own = present[:, i]
+            part = np.minimum(np.floor((rows[own, i] - low[i]) / width[i]), bins - 1).astype(int)
+            picked = (part[:, None] == np.arange(bins)).astype(float)
+            trend[i] = np.stack([picked.T @ p[own], picked.T @ x[own]], axis=1)
+        return np.concatenate([moments.ravel(), trend.ravel()])
+
+    sums = summed_arrays(df.select(*[_c(c) for c in cols]), 4 * k * k + 2 * k * k * bins, products)
+    n, sx, sxx, sxy = sums[: 4 * k * k].reshape(4, k, k)
+    trend = sums[4 * k * k :].reshape(k, bins, 2, k)
+    out = []
+    for i, j in permutations(range(k), 2):
+        count = n[i, j]
+        mean_a = mean_b = sd_a = sd_b = covariance = r = None
+        if count:
+            mean_a, mean_b = float(sx[i, j] / count + middle[i]), float(sx[j, i] / count + middle[j])
+        if count > 1:
+            var_a, var_b = (max(sxx[x, y] - sx[x, y] ** 2 / count, 0.0) / (count - 1) for x, y in ((i, j), (j, i)))
+            covariance = float((sxy[i, j] - sx[i, j] * sx[j, i] / count) / (count - 1))
+            sd_a, sd_b = math.sqrt(var_a), math.sqrt(var_b)
+            r = covariance / (sd_a * sd_b) if sd_a > 0 and sd_b > 0 else None
+        for part in range(bins):
+            if not trend[i, part, 0, i]:
                 continue
-            tag = f"m{i}_{j}"
-            sd_ok = (F.col(f"`{tag}__sd_a`") > 0) & (F.col(f"`{tag}__sd_b`") > 0)
-            rows.append(
-                F.struct(
-                    F.lit(cols[i]).alias("column_a"),
-                    F.lit(cols[j]).alias("column_b"),
-                    F.col(f"`{tag}__n`").alias("n"),
-                    F.col(f"`{tag}__mean_a`").alias("mean_a"),
-                    F.col(f"`{tag}__mean_b`").alias("mean_b"),
-                    F.col(f"`{tag}__sd_a`").alias("sd_a"),
-                    F.col(f"`{tag}__sd_b`").alias("sd_b"),
-                    F.col(f"`{tag}__cov`").alias("covariance"),
-                    F.when(sd_ok, F.col(f"`{tag}__r_raw`")).alias("r"),
-                )
-            )
-    summary = wide.select(F.inline(F.array(*rows)))
-    # Binned trend: one exploded record per row and column a, carrying every column's value.
-    per_a = []
-    for i, c in enumerate(cols):
-        lo, hi = ranges[f"lo{i}"], ranges[f"hi{i}"]
-        if lo is None:
+            here = int(trend[i, part, 0, j])
+            mean = float(trend[i, part, 1, j] / here + middle[j]) if here else None
+            edges = float(low[i] + part * width[i]), float(low[i] + (part + 1) * width[i])
+            out.append((cols[i], cols[j], int(count), mean_a, mean_b, sd_a, sd_b, covariance, r, part, *edges, here, mean))
+    return df.sparkSession.createDataFrame(
+        out,
+        "column_a string, column_b string, n bigint, mean_a double, mean_b double, sd_a double, sd_b double, "
+        "covariance double, r double, bin int, bin_lower double, bin_upper double, bin_n bigint, bin_mean_b double",
+    )
+
+
+def independence_tests(df: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    """Pearson's test of each categorical feature against a boolean outcome, over the rows where the feature is present.
+
+    Returns ``feature``, ``rows``, ``levels``, ``chi_square`` (without continuity correction), ``p_value``
+    and ``cramers_v``; the last three are NULL with fewer than two levels or one outcome only. All
+    features are counted by level in one shuffle of the levels, not of the rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), _c(f).alias("level")) for f in features])
+    levels = (
+        df.select(_c(outcome).cast("int").alias("y"), F.inline(pairs))
+        .where("level is not null")
+        .groupBy("feature", "level")
+        .agg(F.count("level").alias("n"), F.sum("y").alias("s"))
+    )
+    # with the overall rate p, the statistic is the sum of (s - n p)^2 / (n p (1 - p)) over the levels
+    sums = levels.groupBy("feature").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.count("level").alias("levels"),
+        F.sum(F.col("s") * F.col("s") / F.col("n")).alias("squares"),
+    )
+    known = {r["feature"]: r for r in sums.collect()}
+    out = []
+    for f in features:
+        if f not in known:
+            out.append((f, 0, 0, None, None, None))
             continue
-        width = (hi - lo) / bins if hi > lo else 1.0
-        a = _c(c).cast("double")
-        b_idx = F.least(F.floor((a - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        per_a.append(
-            F.struct(
-                F.lit(c).alias("column_a"),
-                F.when(a.isNotNull(), b_idx).alias("bin"),
-                F.lit(lo).alias("lo"),
-                F.lit(width).alias("width"),
-                F.array(*[_c(o).cast("double") for o in cols]).alias("vals"),
-            )
-        )
-    exploded = df.select(F.explode(F.array(*per_a)).alias("e")).select("e.*").where(F.col("bin").isNotNull())
-    bin_aggs = []
-    for j, o in enumerate(cols):
-        bin_aggs += [
-            F.avg(F.col("vals")[j]).alias(f"mean_{j}"),
-            F.count(F.col("vals")[j]).alias(f"n_{j}"),
-        ]
-    binned = exploded.groupBy("column_a", "bin").agg(F.first("lo").alias("lo"), F.first("width").alias("width"), *bin_aggs)
-    long_bins = binned.select(
-        "column_a", "bin",
-        (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_lower"),
-        (F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("bin_upper"),
-        F.inline(F.array(*[
-            F.struct(F.lit(o).alias("column_b"), F.col(f"n_{j}").alias("bin_n"), F.col(f"mean_{j}").alias("bin_mean_b"))
-            for j, o in enumerate(cols)
-        ])),
-    ).where(F.col("column_a") != F.col("column_b"))
-    return long_bins.join(summary, ["column_a", "column_b"], "left").select(
-        "column_a", "column_b", "n", "mean_a", "mean_b", "sd_a", "sd_b", "covariance", "r",
-        "bin", "bin_lower", "bin_upper", "bin_n", "bin_mean_b",
+        r = known[f]
+        n, p = r["n"], r["s"] / r["n"]
+        if r["levels"] < 2 or not 0 < p < 1:
+            out.append((f, n, r["levels"], None, None, None))
+            continue
+        statistic = max(0.0, (r["squares"] - n * p * p) / (p * (1 - p)))
+        chance = chi_square_upper(statistic, r["levels"] - 1)
+        out.append((f, n, r["levels"], statistic, chance if chance >= 1e-6 else 0.0, math.sqrt(statistic / n)))
+    return df.sparkSession.createDataFrame(
+        out, "feature string, rows bigint, levels bigint, chi_square double, p_value double, cramers_v double"
     )
 
 
@@ -414,6 +423,7 @@ __all__ = [
     "geo_points",
     "histogram_integers",
     "histogram_sturges",
+    "independence_tests",
     "nice_width",
     "pair_panels",
     "strong_correlations",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import blank_to_null, parse_currency, strip_text
+from tessera.operators.quantiles import exact_quantiles
 from tessera.sources.tables import read_table
 
 SOURCES = ("encounters", "encounter_meds", "patients")
@@ -194,10 +195,7 @@ FROM u GROUP BY drug
 
 
 def household_value_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean, exact median, total and maximum of home value, spend and store visits over all households.
-
-    The exact median is found from one count per distinct value of a measure, which a single task merges.
-    """
+    """Mean, exact median, total and maximum of home value, spend and store visits over all households."""
     households = read_table(spark, base_dir, "households")
     values = {
         "home_value": parse_currency("EstHomeValue"),
@@ -205,18 +203,19 @@ def household_value_overview_job(spark: SparkSession, base_dir: str) -> DataFram
         "storeVisitFrequency": F.col("storeVisitFrequency").cast("double"),
     }
     pairs = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in values.items()))
+    stacked = households.select(F.inline(pairs))
+    medians = {name: middle for name, (middle,) in exact_quantiles(stacked, "measure", "value", (0.5,)).items()}
+    medians = [(name, medians.get(name)) for name in values]
     return (
-        households.select(F.inline(pairs))
-        .groupBy("measure", "value")
-        .agg(F.count("value").alias("n"))
-        .groupBy("measure")
+        stacked.groupBy("measure")
         .agg(
-            F.sum("n").alias("present"),
-            (F.sum(F.col("value") * F.col("n")) / F.nullif(F.sum("n"), F.lit(0))).alias("mean"),
-            F.expr("percentile(value, 0.5, n)").alias("median"),
-            F.sum(F.col("value") * F.col("n")).alias("total"),
+            F.count("value").alias("present"),
+            F.avg("value").alias("mean"),
+            F.sum("value").alias("total"),
             F.max("value").alias("maximum"),
         )
+        .join(F.broadcast(spark.createDataFrame(medians, "measure string, median double")), "measure")
+        .select("measure", "present", "mean", "median", "total", "maximum")
     )
 
 

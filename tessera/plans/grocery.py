@@ -19,7 +19,7 @@ the map-side partial aggregate, never one reducer's input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import blank_to_null, classify_patterns, format_percent, recode, strip_text
@@ -86,6 +86,42 @@ def _round_price(c: Column) -> Column:
     return F.round(c, 2).cast("decimal(16,2)")
 
 
+def store_brand_price_position(products: DataFrame) -> DataFrame:
+    """Every store-brand listing with the prices of other brands in its subcategory and price unit.
+
+    Listings are never paired. Other brands are counted by price, and running counts over the distinct
+    prices of a group give each store-brand price its place and the group its median.
+    """
+    group = ["subcategory", "price_unit"]
+    listed = products.distinct().select(
+        F.col("ID").alias("product_id"), F.col("PRODUCT_NAME").alias("product_name"), F.col("SUBCATEGORY").alias("subcategory"),
+        F.col("PRICE_UNIT").alias("price_unit"), F.col("REGULAR_PRICE").alias("regular_price"),
+        (brand_class("BRAND") == STORE_BRAND).alias("own"),
+    ).where(
+        F.col("regular_price").isNotNull() & blank_to_null("subcategory").isNotNull() & blank_to_null("price_unit").isNotNull()
+    )
+    prices = listed.groupBy(*group, "regular_price").agg(F.count_if(~F.col("own")).alias("others"))
+    ascending = Window.partitionBy(*group).orderBy("regular_price")
+    whole = Window.partitionBy(*group)
+    up_to = prices.select(
+        *group, "regular_price", "others",
+        F.sum("others").over(ascending).alias("reached"), F.sum("others").over(whole).alias("competitors"),
+    )
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("reached") >= rank, F.col("regular_price"))).over(whole).cast("double")
+
+    # the middle value, or the two of them
+    low, high = F.floor((F.col("competitors") + 1) / 2), F.floor((F.col("competitors") + 2) / 2)
+    placed = up_to.select(
+        *group, "regular_price", "competitors", (F.col("reached") - F.col("others")).alias("cheaper"),
+        F.when(F.col("competitors") > 0, (at_rank(low) + at_rank(high)) / 2).alias("median_price"),
+    )
+    return listed.where("own").join(placed, [*group, "regular_price"]).select(
+        "product_id", "product_name", *group, "regular_price", "competitors", "cheaper", "median_price"
+    )
+
+
 def category_canonical_map(products: DataFrame) -> DataFrame:
     """Each distinct stored CATEGORY value with the canonical department it maps to."""
     return (
@@ -231,6 +267,25 @@ def _products(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "grocery_products")
 
 
+def store_brand_price_position_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_brand_price_position(read_table(spark, base_dir, "grocery_products"))
+
+
+STORE_BRAND_PRICE_POSITION_SQL = r"""
+WITH p AS (
+  SELECT *, coalesce(upper(BRAND) LIKE '%HARVEST LANE MARKET%' OR BRAND LIKE '%24%', false) AS own
+  FROM (SELECT DISTINCT * FROM grocery_products)
+  WHERE REGULAR_PRICE IS NOT NULL AND regexp_matches(SUBCATEGORY, '\S') AND regexp_matches(PRICE_UNIT, '\S')
+),
+s AS (SELECT row_number() OVER () AS r, * FROM p WHERE own)
+SELECT any_value(s.ID) AS product_id, any_value(s.PRODUCT_NAME) AS product_name, any_value(s.SUBCATEGORY) AS subcategory,
+  any_value(s.PRICE_UNIT) AS price_unit, any_value(s.REGULAR_PRICE) AS regular_price, count(o.own) AS competitors,
+  count(*) FILTER (o.REGULAR_PRICE < s.REGULAR_PRICE) AS cheaper, median(o.REGULAR_PRICE::DOUBLE) AS median_price
+FROM s LEFT JOIN p o ON NOT o.own AND o.SUBCATEGORY = s.SUBCATEGORY AND o.PRICE_UNIT = s.PRICE_UNIT
+GROUP BY s.r
+"""
+
+
 def category_canonical_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_canonical_map(_products(spark, base_dir))
 

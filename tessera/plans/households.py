@@ -23,15 +23,18 @@ are scalars computed together in one aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import bin_intervals, blank_to_null, extract_number, parse_currency
+from tessera.operators.features import broadcast_if_small
 from tessera.operators.profiling import profile_missing
 from tessera.operators.statistics import approx_quantiles, geo_clusters, geo_points, trendline
 from tessera.sources import read_table
-from tessera.sources.tables import run_dir, write_table
+from tessera.sources.tables import cut_lineage, run_dir, write_table
 
 # Columns of the cleaned household table, in output order.
 HOUSEHOLD_COLUMNS = (
@@ -57,6 +60,9 @@ YOUNG_FAMILY_AGES = (25, 35)
 CHILD_CODES = ("Likely to have a child", "Modeled Likely to have a child")
 
 # Occupation answers that carry no information.
+# Purchased attributes by which prospects are compared with customers.
+PROFILE = ("HomeOwnerRenter", "PresenceOfChildrenCode", "NetWorth")
+
 UNINFORMATIVE_OCCUPATIONS = ("Unknown", "Other")
 MANAGEMENT = "Management"
 
@@ -110,6 +116,24 @@ def household_table(households: DataFrame, consumers: DataFrame) -> DataFrame:
     return filled.select(*[_c(c) for c in HOUSEHOLD_COLUMNS])
 
 
+def prospect_spend(households: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Every purchased profile that is no customer yet, with what customers of the same profile spend.
+
+    A missing attribute is a value of its own. Profiles are few combinations, so their means are small.
+    """
+    profile = [blank_to_null(c).alias(c) for c in PROFILE]
+    rows = consumers.select("tmpID", *profile).join(
+        households.select("tmpID", F.col("y_householdSpend").alias("spend"), F.lit(True).alias("customer")), "tmpID", "left"
+    )
+    similar = rows.where("customer").groupBy(*[_c(c).alias(f"own_{c}") for c in PROFILE]).agg(
+        F.count(F.lit(1)).alias("similar_customers"), F.avg("spend").alias("expected_spend")
+    )
+    same = reduce(lambda a, b: a & b, (_c(c).eqNullSafe(_c(f"own_{c}")) for c in PROFILE))
+    return rows.where("customer is null").join(broadcast_if_small(cut_lineage(similar)), same, "left").select(
+        "tmpID", *PROFILE, F.coalesce("similar_customers", F.lit(0)).cast("bigint").alias("similar_customers"), "expected_spend"
+    )
+
+
 def household_missing_profile(households: DataFrame, consumers: DataFrame) -> DataFrame:
     """Missing and blank values per column of the joined household data, before any fill.
 
@@ -401,6 +425,23 @@ def household_missing_profile_job(spark: SparkSession, base_dir: str) -> DataFra
     return household_missing_profile(read_table(spark, base_dir, "households"), read_table(spark, base_dir, "consumer_profiles"))
 
 
+def prospect_spend_estimates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prospect list of the direct-mail campaign, stored as a table."""
+    prospects = prospect_spend(read_table(spark, base_dir, "households"), read_table(spark, base_dir, "consumer_profiles"))
+    return write_table(prospects, run_dir(spark, "households", "prospects"))
+
+
+PROSPECT_SPEND_ESTIMATES_SQL = f"""
+WITH p AS (SELECT tmpID, {", ".join(f"CASE WHEN regexp_matches({c}, '[^[:space:]]') THEN {c} END AS {c}" for c in PROFILE)}
+           FROM consumer_profiles),
+s AS (SELECT {", ".join(PROFILE)}, count(*) AS n, avg(y_householdSpend) AS spend
+      FROM p JOIN households USING (tmpID) GROUP BY ALL)
+SELECT p.*, coalesce(s.n, 0) AS similar_customers, s.spend AS expected_spend
+FROM p LEFT JOIN s ON {" AND ".join(f"p.{c} IS NOT DISTINCT FROM s.{c}" for c in PROFILE)}
+WHERE p.tmpID NOT IN (SELECT tmpID FROM households)
+"""
+
+
 def household_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the cleaned household table, write it to a new folder under the shared work folder, return it."""
     return write_table(_table(spark, base_dir), run_dir(spark, "households", "household_table"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import missing_text_to_null
+from tessera.operators.aggregates import column_mode
 from tessera.operators.ordering import head_tail, slice_rows, take_positions
 from tessera.operators.profiling import (
     constant_columns,
@@ -49,6 +50,7 @@ from tessera.operators.statistics import (
     density_by_group,
     histogram_integers,
     histogram_sturges,
+    independence_tests,
     pair_panels,
 )
 from tessera.sources import read_table
@@ -167,11 +169,10 @@ def readmission_table(
     """The cleaned readmission table: joined extracts, sparse columns dropped, modes filled from training rows.
 
     One aggregate over the joined training rows yields every column's missing
-    fraction and the fill values. ``mode(..., deterministic=True)`` keeps one
-    counter per distinct value (ties go to the smallest), which is bounded
-    for these categorical codes and descriptions. The joined rows are read
-    twice (statistics, then output), so they are persisted - or, with
-    ``store``, written there and read back, which also cuts the lineage.
+    fraction. The fill values are found by counting each value first, since
+    descriptions are free text (ties go to the smallest). The joined rows are read
+    several times, so they are persisted - or, with ``store``, written there and
+    read back, which also cuts the lineage.
     """
     joined = joined_extracts(encounters, meds, patients)
     joined = write_table(joined, store) if store else joined.persist()
@@ -181,18 +182,28 @@ def readmission_table(
     stats = train.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(_c(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.mode(_c(c), True).alias(f"m{i}") for i, c in enumerate(fill_cols)],
     ).first()
     rows = stats["__rows"]
     sparse = [c for i, c in enumerate(cols) if rows and stats[f"n{i}"] / rows > SPARSE_LIMIT]
-    fills = {
-        c: F.coalesce(_c(c), F.lit(stats[f"m{i}"]))
-        for i, c in enumerate(fill_cols)
-        if c not in sparse and stats[f"m{i}"] is not None
-    }
+    modes = column_mode(train, [c for c in fill_cols if c not in sparse])
+    fills = {c: F.coalesce(_c(c), F.lit(mode)) for c, mode in modes.items() if mode is not None}
     return joined.drop(*sparse).withColumns(fills)
 
 
+def feature_tests(table: DataFrame) -> DataFrame:
+    """Whether each text column of the readmission table is related to the outcome, over its training rows.
+
+    The columns are taken by their places: the last one is the outcome, and every text column
+    before it but ``dataset`` is a feature.
+    """
+    *before, outcome = table.dtypes
+    places = {name: i for i, (name, kind) in enumerate(before, 1) if kind == "string" and name != "dataset"}
+    train = table.where((F.col("dataset") == "train") & _c(outcome[0]).isNotNull())
+    tests = independence_tests(train, list(places), outcome[0])
+    position = F.create_map(*[F.lit(x) for pair in places.items() for x in pair])[F.col("feature")]
+    return tests.select(position.cast("int").alias("position"), *tests.columns)
+
+
 def modelling_rows(encounters: DataFrame, patients: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct cleaned encounters with a patient row, and the 0/1 label ``y``; of the encounters only ``columns``, if given."""
     enc = clean_missing_text(distinct_encounters(encounters, columns))
@@ -410,6 +421,10 @@ def source_schema_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def readmission_feature_tests_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feature_tests(readmission_table_build_job(spark, base_dir))
+
+
 def readmission_table_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the readmission table, write it to a new folder under the shared work folder, return it."""
     return write_table(_table(spark, base_dir), run_dir(spark, "readmission", "readmission_table"))

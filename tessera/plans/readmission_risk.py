@@ -46,10 +46,11 @@ from tessera.operators.models import (
     gram_moments,
     logistic_table,
 )
+from tessera.operators.resampling import bootstrap_accuracy
 from tessera.operators.statistics import density_by_group
-from tessera.plans.readmission import KEY, NUMERIC_COLUMNS, clean_missing_text, distinct_key_counts, modelling_rows
-from tessera.sources import read_table, sink_csv
-from tessera.sources.tables import cut_lineage, run_dir
+from tessera.plans.readmission import KEY, NUMERIC_COLUMNS, SEED, clean_missing_text, distinct_key_counts, modelling_rows
+from tessera.sources import read_table
+from tessera.sources.tables import cut_lineage, replace_csv
 
 LABEL = "y"
 
@@ -79,6 +80,9 @@ MODEL_CUTOFFS = (0.5, 0.39, 0.6)
 # A cutoff that finds more of the readmitted than an even one does.
 LOWERED_CUTOFF = 0.39
 
+# Patient attributes by which the score's errors are compared.
+GROUPS = ("race", "gender")
+
 # Size of the highest-risk cohort.
 COHORT_SIZE = 100
 
@@ -236,6 +240,30 @@ def class_metrics(rows: DataFrame, cutoff: float = LOWERED_CUTOFF) -> DataFrame:
     return per_class_metrics(scored, "readmitted_y", "call")
 
 
+def bootstrap_scores(rows: DataFrame, resamples: int = 25, seed: int = SEED) -> DataFrame:
+    """Accuracy of the least-squares model on rows that its bootstrap resample left out, one row per resample."""
+    found = bootstrap_accuracy(design_rows(rows), KEY, FEATURES, LABEL, resamples, seed)
+    return rows.sparkSession.createDataFrame(found, "resample int, draws bigint, out_of_bag bigint, accuracy double")
+
+
+def group_audit(rows: DataFrame, cutoff: float = LOWERED_CUTOFF) -> DataFrame:
+    """How often the least-squares score flags, finds and wrongly alarms in each patient group, by race and by gender."""
+    groups = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in GROUPS])
+    flagged = F.col("score") >= F.lit(cutoff)
+    return (
+        scored_test_rows(rows).select("readmitted_y", "score", F.inline(groups))
+        .groupBy("dimension", "value")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.count_if("readmitted_y").alias("readmitted"),
+            F.avg("score").alias("mean_score"),
+            F.avg(flagged.cast("double")).alias("flagged_share"),
+            F.avg(F.when(F.col("readmitted_y"), flagged.cast("double"))).alias("recall"),
+            F.avg(F.when(~F.col("readmitted_y"), flagged.cast("double"))).alias("false_alarm_rate"),
+        )
+    )
+
+
 def logistic_cutoff_sweep(rows: DataFrame, cutoffs: Sequence[float] = MODEL_CUTOFFS) -> DataFrame:
     """Cutoff metrics of the logistic model's probabilities on complete test encounters.
 
@@ -258,22 +286,28 @@ def score_density(rows: DataFrame, points: int = 512) -> DataFrame:
     return density_by_group(test_scores(rows), "score", "readmitted_y", points)
 
 
-def top_risk(rows: DataFrame, k: int = COHORT_SIZE, positives_only: bool = False) -> DataFrame:
-    """The ``k`` highest-scoring test encounters (ties by id) with rank and record details."""
+def top_risk(rows: DataFrame, records: DataFrame, k: int = COHORT_SIZE, positives_only: bool = False) -> DataFrame:
+    """The ``k`` highest-scoring test encounters (ties by id) with rank and details from their ``records``.
+
+    Only numbers are scored; the texts of the cohort alone are looked up in the raw encounters.
+    """
     scored = scored_test_rows(rows)
     if positives_only:
         scored = scored.where(F.col("readmitted_y"))
     order = [F.col("score").desc(), F.col(KEY).asc()]
     top = scored.orderBy(*order).limit(k)
-    return top.select(
-        KEY, "score", "readmitted_y", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        *COHORT_DETAILS,
+    numbers = [c for c in COHORT_DETAILS if c not in COHORT_TEXT]
+    top = top.select(
+        KEY, "score", "readmitted_y", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *numbers
     )
+    texts = records.select(KEY, *COHORT_TEXT).join(F.broadcast(top.select(KEY)), KEY, "left_semi").distinct()
+    found = top.join(clean_missing_text(texts), KEY).orderBy("rank")
+    return found.select(KEY, "score", "readmitted_y", "rank", *COHORT_DETAILS)
 
 
-def export_scores(cohort: DataFrame, path: str) -> None:
-    """Write ``tmpID`` and ``score`` as one headed CSV file (missing as NA) in the new folder ``path``."""
-    sink_csv(cohort.select(KEY, "score").coalesce(1), path)
+def export_scores(cohort: DataFrame) -> str:
+    """Write ``tmpID`` and ``score`` as one headed CSV file (missing as NA) in place of the last export; returns its folder."""
+    return replace_csv(cohort.select(KEY, "score").coalesce(1), "readmission", "top_risk_scores.csv")
 
 
 def cohort_counts(cohort: DataFrame, meds: DataFrame) -> DataFrame:
@@ -391,24 +425,36 @@ def readmission_probability_calibration_job(spark: SparkSession, base_dir: str)
     return probability_calibration(_rows(spark, base_dir))
 
 
+def readmission_bootstrap_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bootstrap_scores(_rows(spark, base_dir))
+
+
+def readmission_group_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return group_audit(_rows(spark, base_dir))
+
+
 def readmission_score_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_density(_rows(spark, base_dir))
 
 
+def _cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return top_risk(_rows(spark, base_dir), read_table(spark, base_dir, "encounters"))
+
+
 def readmission_top_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The top-risk cohort; its ids and scores are also exported as CSV to a new folder of the shared work folder."""
-    cohort = cut_lineage(top_risk(_rows(spark, base_dir, COHORT_TEXT)))
-    export_scores(cohort, run_dir(spark, "readmission", "top_risk_scores_csv"))
+    """The top-risk cohort; its ids and scores also replace the CSV export of the run before."""
+    cohort = cut_lineage(_cohort(spark, base_dir))
+    export_scores(cohort)
     return cohort
 
 
 def top_risk_cohort_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    cohort = top_risk(_rows(spark, base_dir, COHORT_TEXT))
+    cohort = _cohort(spark, base_dir)
     return cohort_counts(cohort, read_table(spark, base_dir, "encounter_meds"))
 
 
 def top_risk_cohort_diagnoses_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort_diagnoses(top_risk(_rows(spark, base_dir, COHORT_TEXT)))
+    return cohort_diagnoses(_cohort(spark, base_dir))
 
 
 # --- DuckDB statements of the same results --------------------------------------------

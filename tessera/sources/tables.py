@@ -29,15 +29,11 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read headered CSV from any Hadoop-readable URI.
 
-    With a schema the read is a single pass; without one Spark infers types,
-    which costs an extra pass over the data and is meant for exploration.
+    With a schema the read is a single pass; without one the types are found from the
+    values (see :func:`infer_types`), which costs an extra pass.
     """
     reader = spark.read.option("header", True)
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    return infer_types(reader.csv(path)) if schema is None else reader.schema(schema).csv(path)
 
 
 def scan_csv_nulls(
@@ -81,6 +77,37 @@ def sink_csv(df: DataFrame, path: str, null_value: str = "NA") -> None:
     ).csv(path)
 
 
+#: Exports written by this process; only these are ever replaced.
+_OWN_EXPORTS: set[str] = set()
+
+
+def replace_csv(df: DataFrame, *name: str) -> str:
+    """Write ``df`` as the current version of the export ``name``, and return its path.
+
+    The path is the same for every export of that name in one application, below
+    :func:`work_dir`. The new version is written completely beside it and then takes its place, so
+    a reader finds the old or the new one, never a part, and a failed write changes nothing.
+    Only an earlier version that this process wrote is removed; anything else at the path is an error.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "exports", *name)
+    new, old = (f"{path}-{state}-{uuid.uuid4().hex}" for state in ("new", "old"))
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    earlier = files.exists(hadoop(path))
+    if earlier and path not in _OWN_EXPORTS:
+        raise FileExistsError(f"{path} was not written by this process")
+    sink_csv(df, new)
+    if earlier:
+        files.rename(hadoop(path), hadoop(old))
+    if not files.rename(hadoop(new), hadoop(path)):
+        raise OSError(f"{new} could not be moved to {path}")
+    _OWN_EXPORTS.add(path)
+    if earlier:
+        files.delete(hadoop(old), True)
+    return path
+
+
 #: CSV dialect that gives every text back as it was: doubled quotes, no trimming, line breaks inside quotes.
 EXACT_CSV = {
     "header": True, "nullValue": "NA", "escape": '"', "lineSep": "\n",
@@ -116,6 +143,41 @@ def load_csv(
     )
 
 
+#: Texts of whole and of decimal numbers; the latter have a point, and an exponent if large or small.
+WHOLE_NUMBER = r"^-?[0-9]+$"
+DECIMAL_NUMBER = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+
+
+def infer_types(rows: DataFrame, missing: tuple[str, ...] = ("", "NA", "NaN")) -> DataFrame:
+    """Give every text column of ``rows`` the narrowest type that holds all its values.
+
+    A text that equals one of ``missing`` becomes NULL. A column is ``bigint`` if all
+    others are whole numbers, ``double`` if each is a whole or a decimal number, and text otherwise,
+    also if no value is present. Whole numbers beyond 64 bits make it text, so that no digit is
+    lost. One aggregate over the rows decides on all columns.
+    """
+    names = rows.columns
+    present = [F.when(~quoted(c).isin(*missing), quoted(c)) for c in names]
+    counts = []
+    for i, c in enumerate(present):
+        whole = c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull()
+        counts += [F.count(c).alias(f"n{i}"), F.count_if(whole).alias(f"whole{i}"),
+                   F.count_if(whole | c.rlike(DECIMAL_NUMBER)).alias(f"number{i}")]
+    found = rows.agg(*counts).first()
+    typed = []
+    for i, (name, c) in enumerate(zip(names, present, strict=True)):
+        n = found[f"n{i}"]
+        kind = "bigint" if found[f"whole{i}"] == n else "double" if found[f"number{i}"] == n else "string"
+        typed.append(c.cast(kind if n else "string").alias(name))
+    return rows.select(*typed)
+
+
+def load_untyped_csv(spark: SparkSession, path: str, missing: tuple[str, ...] = ("", "NA", "NaN")) -> DataFrame:
+    """Read files written by :func:`stage_csv` without a schema: names from the header, types from the values."""
+    rows = spark.read.options(**EXACT_CSV, multiLine=True).csv(path)
+    return infer_types(rows, missing)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the stored table.
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from tessera.plans import households, readmission, readmission_models, readmission_risk
+from tessera.sources.tables import work_dir
 
 
 def _duck(base, sql):
@@ -88,16 +87,14 @@ def test_source_schema_profile_counts(spark, small_dir):
             assert r["non_null_count"] == table.num_rows - table.column(name).null_count
 
 
-def test_csv_export_round_trip(spark):
-    work = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scores")
-    df = spark.createDataFrame([(1, 0.25), (2, None)], "tmpID bigint, score double")
-    readmission_risk.export_scores(df, work)
-    with pytest.raises(Exception):
-        readmission_risk.export_scores(df, work)
-    back = spark.read.option("header", True).option("nullValue", "NA").schema("tmpID bigint, score double").csv(work)
-    assert sorted(tuple(r) for r in back.collect()) == [(1, 0.25), (2, None)]
-    text = "".join(open(os.path.join(work, f)).read() for f in sorted(os.listdir(work)) if f.endswith(".csv"))
-    assert "NA" in text and text.count("tmpID") == 1
+def test_top_risk_export_is_replaced_by_each_run(spark, small_dir):
+    for _ in range(2):
+        cohort = readmission_risk.readmission_top_risk_job(spark, small_dir)
+        folder = work_dir(spark, "exports", "readmission")
+        assert os.listdir(folder.removeprefix("file:")) == ["top_risk_scores.csv"]
+        back = spark.read.option("header", True).option("nullValue", "NA").schema("tmpID bigint, score double")
+        back = back.csv(f"{folder}/top_risk_scores.csv")
+        assert sorted(map(tuple, back.collect())) == sorted((r["tmpID"], r["score"]) for r in cohort.collect())
 
 
 def test_linear_fit_on_readmission_rows_matches_numpy(spark, small_dir):
@@ -111,7 +108,7 @@ def test_linear_fit_on_readmission_rows_matches_numpy(spark, small_dir):
     assert table["age"]["n"] == len(fit)
     scores = readmission_risk.test_scores(rows).collect()
     assert all(abs(r["probability"] - 1 / (1 + math.exp(-r["score"]))) < 1e-12 for r in scores)
-    top = readmission_risk.top_risk(rows).collect()
+    top = readmission_risk.top_risk(rows, spark.read.parquet(f"{small_dir}/encounters.parquet")).collect()
     best = sorted(scores, key=lambda r: (-r["score"], r["tmpID"]))[:100]
     assert [r["tmpID"] for r in top] == [r["tmpID"] for r in best]
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
@@ -121,11 +118,12 @@ def test_tree_tuning_reports_every_cp_and_one_best(spark, small_dir):
     rows = readmission_models.labelled_table(spark, small_dir)
     parts = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
     assert set(parts) == {"design", "fit", "test"}
-    tuning = readmission_models.tree_tuning_table(rows).collect()
+    treated, features = readmission_models._treated(spark, small_dir)
+    tuning = readmission_models.tree_tuning_table(treated, features).collect()
     assert sorted(r["cp"] for r in tuning) == sorted(readmission_models.CP_GRID)
     assert sum(r["best"] for r in tuning) == 1
     assert all(0.0 <= r["accuracy"] <= 1.0 and r["resamples"] == readmission_models.RESAMPLES for r in tuning)
-    rules = readmission_models.tree_rules_table(rows).collect()
+    rules = readmission_models.tree_rules_table(treated, features).collect()
     root = [r for r in rules if r["node_id"] == 0][0]
     assert root["weight"] == root["not_readmitted"] + root["readmitted"]
     assert root["weight"] == parts["fit"]
