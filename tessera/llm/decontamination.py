@@ -94,21 +94,27 @@ def template_windows(df: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def questions(benchmark: DataFrame, item: str, text: str) -> DataFrame:
+    """``question`` (a hash of id and text), ``item`` and ``text`` of every different question."""
+    mark = F.xxhash64(F.col(item).isNull(), item, text).alias("question")
+    return benchmark.where(F.col(text).isNotNull()).select(mark, F.col(item).alias("item"), text).dropDuplicates(["question"])
+
+
 def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """The questions' telling windows, with the columns of :func:`template_windows`, ``number`` and ``n_windows``.
 
     A window tells something if at least three of its words are no placeholders.
-    ``number`` counts these windows within a question. Outer words are ``asked_first`` and ``asked_last``, and ``slot_first`` and ``slot_last`` tell their kinds.
+    A question is an id with its text, so ids may repeat. ``number`` counts these windows within a question. Outer words are ``asked_first`` and ``asked_last``, and ``slot_first`` and ``slot_last`` tell their kinds.
     """
-    in_order = Window.partitionBy(item).orderBy("place")
+    in_order = Window.partitionBy("question").orderBy("place")
     whole = in_order.rowsBetween(0, WINDOW - 1)
     found = (
-        template_windows(benchmark.where(F.col(text).isNotNull()).dropDuplicates([item]), item, text)
+        template_windows(questions(benchmark, item, text), "question", text)
         .withColumn("slots", F.sum((F.col("slot") > 0).cast("int")).over(whole))
         .withColumn("slot_last", F.lead("slot", WINDOW - 1).over(in_order))
         .where(F.col("last").isNotNull() & (F.col("slots") <= WINDOW - 3))
         .select(
-            F.col(item).alias("item"),
+            "question",
             "place",
             F.row_number().over(in_order).alias("number"),
             "window",
@@ -119,8 +125,8 @@ def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "t
             "slot_last",
         )
     )
-    sizes = found.groupBy("item").agg(F.count("*").alias("n_windows"))
-    return cut_lineage(found.join(sizes, "item"))
+    sizes = found.groupBy("question").agg(F.count("*").alias("n_windows"))
+    return cut_lineage(found.join(sizes, "question"))
 
 
 def find_leaks(
@@ -141,9 +147,9 @@ def find_leaks(
     parts = [windows.where(F.pmod("window", F.lit(blocks)) == block) for block in range(blocks)]
     matches = cut_lineage(reduce(DataFrame.union, (places.join(F.broadcast(part), "window") for part in parts)))
 
-    # along one alignment, each name or unit of the question should stand for one of the document
+    # along one alignment, each name or unit of the question should stand for one of the document, and the other way round
     aligned = matches.withColumn("shift", F.col("at") - F.col("place"))
-    alignment = ["key", "item", "shift"]
+    alignment = ["key", "question", "shift"]
     names = "spot", "slot", "asked", "own"
     ends = F.array(
         *(
@@ -154,16 +160,19 @@ def find_leaks(
             )
         )
     )
+
+    def most_first(side: str):
+        return Window.partitionBy(*alignment, side).orderBy(F.desc("n"), "asked", "own")
+
     fitting = (
         aligned.where("written <> asked_written")
         .select(*alignment, F.inline(ends))
         .where("slot = 1")
         .groupBy(*alignment, "asked", "own")
         .agg(F.countDistinct("spot").alias("n"))
-        .groupBy(*alignment, "asked")
-        .agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+        .withColumns({f"best_{side}": F.row_number().over(most_first(side)) == 1 for side in ("asked", "own")})
         .groupBy(*alignment)
-        .agg((F.sum("most") / F.sum("n")).alias("fitting"))
+        .agg((F.least(*(F.sum(F.when(F.col(f"best_{s}"), F.col("n"))) for s in ("asked", "own"))) / F.sum("n")).alias("fitting"))
     )
     literal = F.col("written") == F.col("asked_written")
     counted = (
@@ -177,10 +186,13 @@ def find_leaks(
     return (
         counted.withColumn("run", F.col("number") - F.row_number().over(in_order))
         .withColumn("length", F.count("*").over(Window.partitionBy(*alignment, "run")))
-        .groupBy("key", "item")
+        .groupBy("key", "question")
         .agg(F.countDistinct("place").alias("n"), F.first("n_windows").alias("n_windows"), F.max("changed").alias("changed"), F.max("length").alias("longest"))
         .where((F.col("n") >= needed) | (F.col("longest") >= LONG_RUN))
-        .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("n") / F.col("n_windows")).alias("share"), "changed")
+        .join(questions(benchmark, item, text).select("question", "item"), "question")
+        .groupBy("key", "item")
+        .agg(F.max(F.col("n") / F.col("n_windows")).alias("share"), F.min("changed").alias("changed"))
+        .select(F.col("key").alias(key), F.col("item").alias(item), "share", "changed")
     )
 
 

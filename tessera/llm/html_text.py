@@ -3,8 +3,8 @@
 A page is cut into blocks of text at its block elements. The first pass decides
 clear cases: blocks in menus, footers, adverts, forms or comments and blocks made of
 links are boilerplate; long blocks, and those with many stop words, are text.
-Short blocks that could be either take the label of the nearest decided block in
-the second pass, looking within the article first.
+Short blocks that could be either take the label of the nearest decided block of the
+same article in the second pass, and are text if there is none.
 """
 
 from __future__ import annotations
@@ -175,13 +175,18 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
         else:
             labels.append(None)
 
-    def nearest(i: int) -> bool:
-        same = [j for j, label in enumerate(labels) if label is not None and blocks[j].article == blocks[i].article]
-        if not same:
-            return bool(blocks[i].article) or not any(labels)
-        return labels[min(same, key=lambda j: (abs(i - j), not labels[j]))]
-
-    return [b for i, b in enumerate(blocks) if (labels[i] if labels[i] is not None else nearest(i))]
+    near = [(label, len(blocks)) for label in labels]
+    for order in (range(len(blocks)), reversed(range(len(blocks)))):
+        # the last decided block of each article; menus and the like say nothing about what stands beside them
+        last: dict[int, int] = {}
+        for i in order:
+            article = blocks[i].article
+            if labels[i] is None and article in last:
+                j = last[article]
+                near[i] = min(near[i], (labels[j], abs(i - j)), key=lambda x: (x[1], not x[0]))
+            elif labels[i] is not None and not blocks[i].boilerplate:
+                last[article] = i
+    return [b for b, (label, _) in zip(blocks, near, strict=True) if label is not False]
 
 
 def extract_text(df: DataFrame, html: str = "html") -> DataFrame:

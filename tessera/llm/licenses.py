@@ -10,7 +10,9 @@ and never the name of another license.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import regex
@@ -115,12 +117,17 @@ def find_notices(words: list[bytes]) -> list[tuple[str, int, int, int]]:
     """
     text = b" ".join(words)
     framed = b" " + text + b" "
+    begins = [0, *accumulate(len(w) + 1 for w in words)]
+
+    def word_at(place: int) -> int:
+        return bisect_right(begins, place) - 1
+
     found = []
     for phrase, label in PHRASES.items():
         sought = f" {phrase} ".encode()
         at = framed.find(sought)
         while at >= 0:
-            first = framed.count(b" ", 0, at)
+            first = word_at(at)
             found.append((label, first, first + phrase.count(" ") + 1, 0))
             at = framed.find(sought, at + 1)
 
@@ -137,12 +144,13 @@ def find_notices(words: list[bytes]) -> list[tuple[str, int, int, int]]:
             if (m := pattern.search(plain, start, stop)) and _is_named(notice, plain, *m.span()):
                 near.append((sum(m.fuzzy_counts) / len(notice), m.start(), m.end(), sum(m.fuzzy_counts), NOTICES[notice]))
                 done[notice] = m.end()
-    taken: list[tuple[int, int]] = []
+    taken: list[tuple[int, int]] = []  # in order, none overlaps another
     for _, start, end, edits, label in sorted(near):
-        if all(end <= a or b <= start for a, b in taken):
-            taken.append((start, end))
-            first = text.count(b" ", 0, start + (text[start : start + 1] == b" "))
-            found.append((label, first, text.count(b" ", 0, end - (text[end - 1 : end] == b" ")) + 1, edits))
+        at = bisect_right(taken, (start, start))
+        if (at == 0 or taken[at - 1][1] <= start) and (at == len(taken) or end <= taken[at][0]):
+            taken.insert(at, (start, end))
+            first = word_at(start + (text[start : start + 1] == b" "))
+            found.append((label, first, word_at(end - 1 - (text[end - 1 : end] == b" ")) + 1, edits))
     return sorted(found, key=lambda f: (f[1], f[2], f[0]))
 
 

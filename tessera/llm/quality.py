@@ -2,10 +2,10 @@
 
 A document fails if it is very short or repeats itself a lot. Of the others, a
 modified Kneser-Ney model of their language, counted over all texts, gives
-the perplexity per character. Every language has its own band of usual values,
-wider for shorter texts. Above it lies text that hardly looks like the language;
-below it text of few, common words. Menus and strings of signs are told by their
-share of signs, held against what is usual in the language.
+the perplexity per letter: all characters must be predicted, but only letters count
+as text, so signs between words do not water it down. Every language has its own band
+of usual values, wider for shorter texts. Above it lies text that hardly looks like the
+language, such as menus and strings of signs; below it text of few, common words.
 """
 
 from __future__ import annotations
@@ -25,17 +25,22 @@ SPACES = " \t\n\v\f\r"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-#: A text fails if SYMBOLS make up this much more of its characters, without spaces, than in the language's median text.
-MOST_SYMBOLS = 0.06
+#: Half the width of a band for long texts, in robust standard deviations of the language's texts.
+BAND = 3.5
 
-#: Half the width of a band, in robust standard deviations of the language's texts.
-BAND = 8.0
-
-#: Least standard deviation of a language, in nats per character: near copies of one text say nothing about others.
+#: Least standard deviation of a language, in nats per letter: near copies of one text say nothing about others.
 LEAST_SPREAD = 0.02
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+#: ASCII bytes that are no letters, and all bytes but the first of longer characters.
+NO_LETTERS = bytes(b for b in range(0xC0) if not chr(b).isalpha() or b >= 0x80)
+
+
+def count_letters(text: str | None) -> int:
+    """Letters of a text; every character beyond ASCII counts as one."""
+    return len((text or "").encode().translate(None, NO_LETTERS))
+
 
 def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     """The values named in STATISTICS.
@@ -93,7 +98,7 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     """``key``, ``row_hash``, the STATISTICS, ``base_failed``, ``perplexity`` and ``kept`` for every row of ``df``.
 
     A null text is an empty one and fails. A row without a language is held against the one whose
-    model fits best. Without any language the statistics and signs decide alone, and the
+    model fits best. Without any language the statistics decide alone, and the
     perplexity is null. ``row_hash`` tells rows with the same key but other texts apart.
     """
     marks = F.xxhash64(key, text).alias("row_hash"), F.xxhash64(text).alias("text_hash")
@@ -108,7 +113,8 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
                 return keys, marks, text_marks, *stats, langs, [0] * len(texts), [None] * len(texts)
             entropy, sizes = models.score(texts, rest)
             own = [models.groups.index(g) if g in models.groups else e.argmin() for g, e in zip(langs, entropy)]
-            return keys, marks, text_marks, *stats, [models.groups[g] for g in own], sizes, entropy[np.arange(len(own)), own]
+            per_letter = entropy[np.arange(len(own)), own] * sizes / np.maximum(1, list(map(count_letters, texts)))
+            return keys, marks, text_marks, *stats, [models.groups[g] for g in own], sizes, per_letter
 
         return work
 
@@ -116,29 +122,26 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
     numbers = ", ".join(f"{name} long" for name in STATISTICS)
     schema = f"`{key}` {kind}, row_hash long, text_hash long, {numbers}, used_lang string, size long, entropy double"
     scored = map_columns(add_rest(rows, models, text), schema, start).withColumn("base_failed", failed_rules())
-    scored = cut_lineage(scored.withColumn("signs", F.col("n_symbols") / F.greatest("word_chars", F.lit(1))))
+    scored = cut_lineage(scored)
 
     # copies count once, or many copies of one text would set the band for all others
     distinct = scored.where("not base_failed").groupBy("used_lang", "text_hash")
     usual = (
-        distinct.agg(*(F.min(c).alias(c) for c in ("entropy", "size", "signs")))
+        distinct.agg(F.min("entropy").alias("entropy"), F.min("size").alias("size"))
         .groupBy("used_lang")
         .agg(
             F.percentile_approx("entropy", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).alias("q"),
             F.percentile_approx("size", 0.5).alias("usual_size"),
-            F.percentile_approx("signs", 0.5, 10000).alias("usual_signs"),
         )
         .select(
             F.col("used_lang").alias("of_lang"),
             F.col("q")[1].alias("middle"),
             F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_SPREAD)).alias("spread"),
             "usual_size",
-            "usual_signs",
         )
     )
     width = BAND * F.col("spread") * F.sqrt(1 + F.col("usual_size") / F.greatest("size", F.lit(1)))
     usual_text = F.abs(F.col("entropy") - F.col("middle")) <= width
-    few_signs = F.col("signs") <= F.coalesce("usual_signs", F.lit(0)) + MOST_SYMBOLS
     # one row per language, and one for texts without any
     return scored.join(F.broadcast(usual), F.col("used_lang").eqNullSafe(F.col("of_lang")), "left").select(
         key,
@@ -146,7 +149,7 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
         *STATISTICS,
         "base_failed",
         F.exp("entropy").alias("perplexity"),
-        (~F.col("base_failed") & few_signs & F.coalesce(usual_text, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(usual_text, F.lit(True))).alias("kept"),
     )
 
 

@@ -101,6 +101,30 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _grouped(df: DataFrame, radius: int, words: int, key: str, text: str) -> DataFrame:
+    """``key``, ``text_hash``, ``fingerprint`` and ``first`` for every row: the row of its group with the smallest key.
+
+    ``first`` has a ``key`` and a ``text_hash``. Groups are formed of fingerprints, so texts that
+    share a key are told apart.
+    """
+
+    def start():
+        return lambda keys, marks, texts: (keys, marks, [fingerprint(t, words) for t in texts])
+
+    marked = map_columns(
+        df.select(F.col(key).cast("long"), F.xxhash64(text), text), "key long, text_hash long, fingerprint long", start
+    )
+    marked = cut_lineage(marked)
+    order = F.struct(F.col("key").isNull().alias("none"), "key", "text_hash")
+    nodes = cut_lineage(marked.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    components = connected_components(near_links(nodes.select("fingerprint", F.col("fingerprint").alias("node")), radius))
+    joined = nodes.join(components, nodes["fingerprint"] == components["node"], "left")
+    # fingerprints without a neighbour are groups of their own; few have one
+    firsts = joined.where("component is not null").groupBy("component").agg(F.min("first").alias("group_first"))
+    found = joined.join(firsts, "component", "left").select("fingerprint", F.coalesce("group_first", "first").alias("first"))
+    return marked.join(found, "fingerprint")
+
+
 def near_duplicates(df: DataFrame, radius: int, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` (a signed number) and ``component_id`` for every row of ``df``.
 
@@ -109,19 +133,8 @@ def near_duplicates(df: DataFrame, radius: int, words: int = 3, key: str = "doc_
     linked like any others. Keys are whole numbers; rows without one keep a null key, take part
     by their fingerprint, and get a null component if no row they reach has a key.
     """
-
-    def start():
-        return lambda keys, texts: (keys, [fingerprint(t, words) for t in texts])
-
-    marked = map_columns(df.select(F.col(key).cast("long"), text), f"`{key}` long, fingerprint long", start)
-    marked = cut_lineage(marked)
-    nodes = marked.groupBy("fingerprint").agg(F.min(key).alias("node")).where("node is not null")
-    nodes = cut_lineage(nodes)
-    components = connected_components(near_links(nodes, radius))
-    found = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return marked.join(found, "fingerprint", "left").select(key, "fingerprint", "component_id")
+    found = _grouped(df, radius, words, key, text)
+    return found.select(F.col("key").alias(key), "fingerprint", F.col("first.key").alias("component_id"))
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,13 +148,14 @@ def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_one_of_each(df: DataFrame, radius: int, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The row with the smallest key of each group of near duplicates, with all its columns.
 
-    Rows with the same key and text count as one. Rows without a key are kept only if
-    their group has no row with one, once for each text.
+    Rows with the same key and text count as one; of different texts with the smallest key, one stays. Rows
+    without a key are kept only if their group has no row with one.
     """
-    found = near_duplicates(df, radius, words, key, text)
-    kept = found.where(F.col("component_id").isNull() | (F.col(key) == F.col("component_id"))).select(key).distinct()
-    rows = df.join(kept, df[key].eqNullSafe(kept[key]), "left_semi")
-    if found.groupBy(key).count().where("count > 1").isEmpty():
-        return rows
-    # keep by fingerprint too, since rows with one key can hold different texts
-    return rows.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"]).drop("_text_hash")
+    found = _grouped(df, radius, words, key, text).select(F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_text"))
+    kept = cut_lineage(found.groupBy("_key", "_text").agg(F.count("*").alias("_n")))
+    hashed = df.withColumn("_text_hash", F.xxhash64(text))
+    same = F.col(key).cast("long").eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_text"))
+    rows = hashed.join(kept, same, "left_semi")
+    if rows.groupBy(key, "_text_hash").count().where("count > 1").isEmpty():
+        return rows.drop("_text_hash")
+    return rows.dropDuplicates([key, "_text_hash"]).drop("_text_hash")

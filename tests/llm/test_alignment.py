@@ -27,14 +27,13 @@ def aligner():
 def tokenizers():
     a = Tokenizer.from_file(FILES[0])
     a.encode_special_tokens = True
-    return a, sentencepiece.SentencePieceProcessor(model_file=FILES[1])
+    return a, sentencepiece.SentencePieceProcessor(model_file=FILES[1]), byte_level_tokens(a)
 
 
 def plain_groups(tokenizers, text):
     """Groups of ids between the token ends that both whole-text encodings share; None if they lose bytes."""
-    a, b = tokenizers
+    a, b, bytes_a = tokenizers
     spaced = (" " + text).encode()
-    bytes_a = byte_level_tokens(a)
     coded = []
     for ids, token in (
         (a.encode(" " + text, add_special_tokens=False).ids, bytes_a.__getitem__),
