@@ -14,7 +14,7 @@ import codecs
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ from tessera.sources.tables import read_table
 #: One character for each byte; none is white space or has a meaning to sentencepiece.
 BYTE_CHARACTERS = "".join(chr(0x100 + b) for b in range(256))
 
+#: Words that each Python process remembers.
+MOST_CHUNKS = 200_000
+
 #: Tokens decoded in one go; bounds the memory that long texts take.
 TOKENS_AT_ONCE = 1 << 20
 
@@ -69,12 +72,17 @@ class ByteBpe:
 
     def __init__(self, path: str):
         tokens = read_ranks(path)
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
+        self.path = path
         self.stored = np.frombuffer(b"".join(tokens), np.uint8)  # all tokens by rank
         self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.encoder = ChunkEncoder(self._encode_chunks)
+        self.encoder = ChunkEncoder(self._encode_chunks, MOST_CHUNKS)
+
+    @cached_property
+    def pieces(self) -> sentencepiece.SentencePieceProcessor:
+        """The model, built when a process first encodes; one that only decodes does without it."""
+        return sentencepiece.SentencePieceProcessor(model_proto=serialise_model(read_ranks(self.path)))
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         parts = [self.split(chunk) for chunk in chunks]
