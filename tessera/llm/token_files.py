@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.batches import map_columns, slices
 from tessera.llm.pretokens import ChunkEncoder, byte_level_tokens, encode_joined
-from tessera.sources.tables import read_table, run_dir
+from tessera.sources.tables import read_table, run_dir, write_table
 
 BLOCK_TOKENS = 1 << 20
 
@@ -146,6 +146,8 @@ def write_token_files(coded: DataFrame, path: str, key: str = "doc_id") -> None:
         "key long, tie long, size long, control binary, data binary",
         start,
     )
+    # stored first: Spark reads the keys once more to choose the ranges, and would pack everything again
+    packed = write_table(packed, run_dir(spark, "packed_tokens"))
     (
         packed.repartitionByRange("key", "tie")
         .sortWithinPartitions("key", "tie")
