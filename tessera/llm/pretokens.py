@@ -110,26 +110,19 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; a null text is empty."""
-        texts = [_chunk_names(text) for text in texts]
-        known = self.known
-        missing = list(set().union(*texts).difference(known))
-        if missing:
+        names: list[str] = []
+        ends = [0]
+        for text in texts:
+            names += _chunk_names(text)
+            ends.append(len(names))
+        coded = list(map(self.known.get, names))
+        unknown = [i for i, c in enumerate(coded) if c is None]
+        if unknown:
+            missing = list(dict.fromkeys(names[i] for i in unknown))
             new = dict(zip(missing, self.encode_many([_chunk_text(name) for name in missing]), strict=True))
-            if len(known) + len(new) <= self.cache_size:
-                known.update(new)
-            else:
-                known = _Either(new, known)
-        look = known.__getitem__
-        coded = [b"".join(map(look, names)) for names in texts]
-        return np.frombuffer(b"".join(coded), "<u4"), np.array([len(c) // 4 for c in coded], np.int64)
-
-
-class _Either(dict):
-    """The chunks of one batch, and the cache for all others."""
-
-    def __init__(self, new: dict[str, bytes], known: dict[str, bytes]):
-        super().__init__(new)
-        self.rest = known
-
-    def __missing__(self, name: str) -> bytes:
-        return self.rest[name]
+            for i in unknown:
+                coded[i] = new[names[i]]
+            if len(self.known) + len(new) <= self.cache_size:
+                self.known.update(new)
+        before = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))])
+        return np.frombuffer(b"".join(coded), "<u4"), np.diff(before[ends]) // 4

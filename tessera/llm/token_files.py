@@ -105,8 +105,9 @@ def rank_ids(coded: DataFrame) -> np.ndarray:
 
     def start():
         def work(codes):
-            ids, counts = np.unique(np.frombuffer(b"".join(codes), "<u4"), return_counts=True)
-            return pa.array(ids.astype(np.int64)), pa.array(counts)
+            counts = np.bincount(np.frombuffer(b"".join(codes), "<u4"))
+            ids = np.flatnonzero(counts)
+            return pa.array(ids), pa.array(counts[ids])
 
         return work
 
@@ -133,24 +134,13 @@ def write_token_files(coded: DataFrame, path: str, key: str = "doc_id") -> None:
     shared = spark.sparkContext.broadcast(ranks)
     kinds = to_arrow_schema(T.StructType.fromDDL(BLOCKS))
 
-    def start():
-        def work(keys, ties, codes):
-            ids = [np.frombuffer(c, "<u4") for c in codes]
-            packed = [pack(shared.value[x]) for x in ids]
-            return keys, ties, [len(x) for x in ids], [c for c, _ in packed], [d for _, d in packed]
-
-        return work
-
-    packed = map_columns(
-        coded.select(key, F.xxhash64("codes"), "codes"),
-        "key long, tie long, size long, control binary, data binary",
-        start,
-    )
     (
-        packed.repartitionByRange("key", "tie")
+        coded.select(F.col(key).alias("key"), F.xxhash64("codes").alias("tie"), "codes")
+        .repartitionByRange("key", "tie")
         .sortWithinPartitions("key", "tie")
-        .select(F.spark_partition_id().alias("part"), "key", "size", "control", "data")
-        .mapInArrow(lambda batches: _gather_blocks(batches, kinds), BLOCKS)
+        .select(F.spark_partition_id().alias("part"), "key", "codes")
+        # packed after the sort, since finding the ranges runs everything before it once more
+        .mapInArrow(lambda batches: _pack_blocks(batches, shared.value, kinds), BLOCKS)
         .write.option("compression", "zstd")
         .parquet(f"{path}/blocks")
     )
@@ -162,26 +152,35 @@ BLOCKS = (
 )
 
 
-def _gather_blocks(batches: Iterator[pa.RecordBatch], kinds: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Join the sorted documents of a partition to blocks of about BLOCK_TOKENS tokens."""
-    held: list[pa.RecordBatch] = []
-    before = tokens = block = 0
+def _pack_blocks(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, kinds: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack the sorted documents of a partition in blocks of about BLOCK_TOKENS tokens.
 
-    def joined() -> pa.RecordBatch:
-        part, keys, sizes, control, data = (
-            [x for b in held for x in b.column(i).to_pylist()] for i in range(held[0].num_columns)
-        )
-        row = (part[0], block, before, tokens, keys, sizes, b"".join(control), b"".join(data))
+    ``ranks`` has the rank of each id.
+    """
+    keys: list[int | None] = []
+    codes: list[bytes] = []
+    part = before = tokens = block = 0
+
+    def packed() -> pa.RecordBatch:
+        sizes = np.array([len(c) // 4 for c in codes], np.int64)
+        room = -(-sizes // 4) * 4  # each document begins at a whole control byte
+        shift = np.cumsum(room - sizes) - (room - sizes)
+        filled = np.zeros(room.sum(), np.uint32)
+        filled[np.arange(tokens) + np.repeat(shift, sizes)] = ranks[np.frombuffer(b"".join(codes), "<u4")]
+        row = (part, block, before, tokens, keys, sizes, *pack(filled))
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, kinds)], schema=kinds)
 
     for batch in slices(batches, 64):
-        held.append(batch)
-        tokens += sum(batch.column("size").to_pylist())
+        part = batch.column("part")[0].as_py()
+        keys += batch.column("key").to_pylist()
+        more = batch.column("codes").to_pylist()
+        codes += more
+        tokens += sum(map(len, more)) // 4
         if tokens >= BLOCK_TOKENS:
-            yield joined()
-            held, before, tokens, block = [], before + tokens, 0, block + 1
-    if held:
-        yield joined()
+            yield packed()
+            keys, codes, before, tokens, block = [], [], before + tokens, 0, block + 1
+    if keys:
+        yield packed()
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
