@@ -8,8 +8,9 @@ log-probabilities in every language, so a whole batch of texts is scored by
 binary searches.
 
 The number of character n-grams levels off, as spelling is limited, but many
-languages or scripts can have more than fit in memory. At most ``MOST_GRAMS`` of
-the longest ones are sent to the executors, the most frequent in any language.
+languages or scripts can have more than fit in memory. Each n-gram has a score in
+every language. At most ``MOST_SCORES`` scores of the longest n-grams are sent to the
+executors, those of the n-grams that are most frequent in any language.
 If there are more, Spark works out the same probabilities from tables of all
 counts, and texts get the share of their other n-grams by a join. So the limit
 bounds memory and changes no result.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tessera.llm.batches import map_columns
 from tessera.sources.tables import cut_lineage
 
-MOST_GRAMS = 1_000_000
+MOST_SCORES = 5_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: Turns the code points of texts into those that a model sees.
@@ -248,7 +249,8 @@ def fit_char_models(
     their own; otherwise there is one discount for each length.
     """
     counts = cut_lineage(counts)
-    if counts.select("gram").distinct().count() > MOST_GRAMS:
+    size = counts.agg(F.count_distinct("gram").alias("grams"), F.count_distinct(group).alias("groups")).first()
+    if size.grams * size.groups > MOST_SCORES:
         return _fit_in_tables(counts.select(F.col(group).alias("group"), "gram", "n"), order, normalise, modified)
     rows = counts.select(group, "gram", "n").toArrow()
     if not rows.num_rows:
@@ -315,7 +317,7 @@ def _fit_in_tables(counts: DataFrame, order: int, normalise: Normaliser, modifie
     characters = grams[0].select("gram").distinct().count() + 1
     weight = np.mean([r.freed / r.total for r in contexts[0].collect()])
     stored = StoredCounts(groups, grams, contexts, characters, float(np.log(weight / characters)))
-    most = counts.groupBy("gram").agg(F.max("n").alias("most")).orderBy(F.desc("most"), "gram").limit(MOST_GRAMS)
+    most = counts.groupBy("gram").agg(F.max("n").alias("most")).orderBy(F.desc("most"), "gram").limit(MOST_SCORES // len(groups))
     rows = stored.log_probabilities(most).toArrow()
     points = np.frombuffer("".join(rows["gram"].to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, order)
     scores = rows["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(groups)).astype(np.float32)

@@ -151,7 +151,7 @@ def test_models_beyond_memory_give_the_same_results(spark, small_dir, monkeypatc
         return judged, sorted(map(tuple, language.identify_languages(texts, model).collect()))
 
     judged, found = results()
-    monkeypatch.setattr(char_models, "MOST_GRAMS", 500)
+    monkeypatch.setattr(char_models, "MOST_SCORES", 2500)
     judged_again, found_again = results()
     assert {k: v[0] for k, v in judged.items()} == {k: v[0] for k, v in judged_again.items()}
     assert [v[1] for v in judged.values()] == pytest.approx([judged_again[k][1] for k in judged], rel=1e-4)
