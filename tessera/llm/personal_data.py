@@ -6,8 +6,10 @@ runs of words that hold digits or an at sign. It scores whole candidate spans by
 features such as digit count, grouping, check digit and the word before, and
 picks boundaries and kinds together by dynamic programming over spans of at most
 ``MOST_WORDS`` words. Its weights are fitted to pattern matches in a bounded
-sample of documents, with single features left out at random, so that a span
-needs no one feature: a phone number without its leading plus is still found.
+sample of documents, with single features left out at random, so that a span needs no one
+feature. National phone numbers have no pattern to learn from, so the model learns
+them from the international ones: without their country code they stay phone
+numbers, and with their digits grouped in another way they are mere numbers.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from tessera.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 MOST_WORDS = 5
-LONGEST = 100
 
 #: How much better than no span a span must score, as a difference of log-probabilities.
 MARGIN = 1.0
@@ -82,7 +83,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 _MARK = re.compile("[0-9@]")
 _WORD_END = re.compile(r"[^ \t\r\n]*+")
-_EDGES = re.compile(r"[^0-9A-Za-z+(]*+(.*?)[^0-9A-Za-z)]*$", re.DOTALL)
+_FIRST = re.compile(r"[0-9A-Za-z+(]")
+_LAST = re.compile(r"[0-9A-Za-z)]")
+_COUNTRY_CODE = re.compile(r"\+[0-9]+[ .-]*")
 _CUES = {
     "phone": ("phone", "tel", "telephone", "call", "fax", "mobile", "cell"),
     "email": ("email", "mail", "e-mail", "contact"),
@@ -112,9 +115,11 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     digits = _digits(span)
     if "@" not in span and (not 7 <= len(digits) <= 19 or re.search("[A-Za-z]", span)):
         return []
-    groups = len(re.findall("[0-9]+", span))
+    groups = re.findall("[0-9]+", span)
     length = "few" if len(digits) < 10 else "many" if len(digits) > 13 else "some"
-    seen = ["span", f"groups {min(groups, 3)}", f"{length} digits"]
+    seen = ["span", f"groups {min(len(groups), 3)}", f"{length} digits"]
+    if "@" not in span and len(groups) > 1:
+        seen.append(f"last groups {len(groups[-2])}, {len(groups[-1])}")
     if span[0] == "+":
         seen.append("plus")
     if "(" in span:
@@ -154,10 +159,11 @@ class SpanModel:
         found = {}
         for i in range(len(run)):
             for j in range(i + 1, min(i + MOST_WORDS, len(run)) + 1):
-                if run[j - 1][1] - run[i][0] > LONGEST:
-                    break
-                inner = _EDGES.match(text[run[i][0] : run[j - 1][1]])
-                start, end = run[i][0] + inner.start(1), run[i][0] + inner.end(1)
+                words = text[run[i][0] : run[j - 1][1]]
+                first, last = _FIRST.search(words), _LAST.search(words[::-1])
+                if first is None or last is None:
+                    continue
+                start, end = run[i][0] + first.start(), run[j - 1][1] - last.start()
                 if features := span_features(text, start, end) if end > start else []:
                     found[i, j] = (start, end, features)
         return found
@@ -219,6 +225,33 @@ class SpanModel:
         return self
 
 
+def national_numbers(text: str, spans: list[Span], random: np.random.Generator) -> list[tuple[str, list[Span]]]:
+    """Copies of a labelled text for each phone number in it, with a national number in its place.
+
+    In one copy the number only lacks its country code, and in one it also has other
+    separators. In two more its digits are grouped at random, and it is no phone number.
+    """
+    copies = []
+    for start, kind, end in spans:
+        number = _COUNTRY_CODE.sub("", text[start:end], count=1)
+        groups = re.findall("[0-9]+", number)
+        digits = "".join(groups)
+        if kind != "phone" or len(digits) < 7 or len(groups) < 2:
+            continue
+        versions = [(number, True), (random.choice([" ", "-", "."]).join(groups), True)]
+        for _ in range(2):
+            cuts = [0, *sorted(random.choice(np.arange(1, len(digits)), 2, replace=False).tolist()), len(digits)]
+            parts = [digits[a:b] for a, b in zip(cuts, cuts[1:])]
+            if [*map(len, parts[-2:])] != [*map(len, groups[-2:])]:
+                versions.append((random.choice([" ", "-", "."]).join(parts), False))
+        for version, is_phone in versions:
+            grown = len(version) - (end - start)
+            others = [(a, k, b) if b <= start else (a + grown, k, b + grown) for a, k, b in spans if b <= start or a >= end]
+            own = [(start, "phone", start + len(version))] if is_phone else []
+            copies.append((text[:start] + version + text[end:], sorted(others + own)))
+    return copies
+
+
 def fit_span_model(df: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 2000) -> SpanModel:
     """Fit a :class:`SpanModel` to the pattern matches of ``documents`` documents, chosen by a hash of their key.
 
@@ -241,7 +274,8 @@ def fit_span_model(df: DataFrame, key: str = "doc_id", text: str = "text", docum
     sample = map_columns(hashed_sample(df, key, documents).select(text), "text string, spans array<string>", start)
     rows = sample.distinct().orderBy(F.xxhash64("text"), "text").limit(2000).collect()
     labelled = [(r.text, [(int(s), k, int(e)) for s, k, e in (x.split(":") for x in r.spans)]) for r in rows]
-    return SpanModel().fit(labelled)
+    random = np.random.default_rng(7)
+    return SpanModel().fit(labelled + [copy for row in labelled for copy in national_numbers(*row, random)])
 
 
 def all_spans(text: str | None, model: SpanModel) -> list[tuple[int, str, int, bool]]:

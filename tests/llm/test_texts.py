@@ -80,6 +80,23 @@ def test_check_digit():
     assert not personal_data.passes_luhn("4111111111111112")
 
 
+def test_national_phone_numbers_are_learned_from_international_ones(spark):
+    # made-up numbers, among order numbers of as many digits
+    texts = [f"Reach us at +1 ({200 + i}) 555-{1000 + i} or so, order {10**11 + 7 * i}" for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = personal_data.fit_span_model(rows)
+
+    def found(text):
+        return [(kind, text[start:end]) for start, kind, end, _ in personal_data.all_spans(text, model)]
+
+    assert found("phone: 826-555-4081") == [("phone", "826-555-4081")]
+    assert found("Call me at 826 555 4081 now") == [("phone", "826 555 4081")]
+    assert found("from 2021-05-06 10:30 until 2022, ISBN 978-3-16-148410-0, order 100000000042") == []
+    # a candidate may be of any length
+    spaced = "(826)" + "-" * 200 + "555-4081"
+    assert found(f"at {spaced} now") == [("phone", spaced)]
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
