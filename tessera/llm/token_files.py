@@ -74,23 +74,31 @@ def _encoder(name: str) -> ChunkEncoder:
     return ChunkEncoder(lambda chunks: encode_joined(tokenizer, sizes, chunks))
 
 
-def encode_texts(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``codes`` (32-bit ids in a row, little-endian) for every row, each with ``end_id`` last.
+def id_bytes_for(tokenizer_path: str, end_id: int) -> int:
+    """2 if every id of the vocabulary and ``end_id`` fit in 16 bits, else 4."""
+    largest = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
+    return 2 if largest < 1 << 16 else 4
+
+
+def encode_texts(
+    df: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text", id_bytes: int = 4
+) -> DataFrame:
+    """``key`` and ``codes`` (ids of ``id_bytes`` bytes in a row, little-endian) for every row, each with ``end_id`` last.
 
     A null text is an empty one. The tokenizer must split a text as
-    :mod:`tessera.llm.pretokens` describes.
+    :mod:`tessera.llm.pretokens` describes, and its ids must fit (see :func:`id_bytes_for`).
     """
     df.sparkSession.sparkContext.addFile(tokenizer_path)
     name = os.path.basename(tokenizer_path)
-    end = np.array([end_id], "<u4").tobytes()
+    end = end_id.to_bytes(id_bytes, "little")
 
     def start():
         encoder = _encoder(name)
 
         def work(keys, texts):
             ids, sizes = encoder.encode(texts)
-            stored, at, codes = ids.tobytes(), 0, []
-            for size in (4 * sizes).tolist():
+            stored, at, codes = ids.astype(f"<u{id_bytes}", copy=False).tobytes(), 0, []
+            for size in (id_bytes * sizes).tolist():
                 codes.append(stored[at : at + size] + end)
                 at += size
             return keys, codes
@@ -100,12 +108,12 @@ def encode_texts(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "do
     return map_columns(df.select(F.col(key).cast("long"), text), f"`{key}` long, codes binary", start)
 
 
-def rank_ids(coded: DataFrame) -> np.ndarray:
+def rank_ids(coded: DataFrame, id_bytes: int = 4) -> np.ndarray:
     """All ids that occur in ``coded``, most frequent first; at most one for each token of the vocabulary."""
 
     def start():
         def work(codes):
-            counts = np.bincount(np.frombuffer(b"".join(codes), "<u4"))
+            counts = np.bincount(np.frombuffer(b"".join(codes), f"<u{id_bytes}"))
             ids = np.flatnonzero(counts)
             return pa.array(ids), pa.array(counts[ids])
 
@@ -117,15 +125,17 @@ def rank_ids(coded: DataFrame) -> np.ndarray:
     return ids[np.lexsort((ids, -n))].astype(np.uint32)
 
 
-def write_token_files(coded: DataFrame, path: str, key: str = "doc_id") -> None:
+def write_token_files(coded: DataFrame, path: str, key: str = "doc_id", id_bytes: int = 4) -> None:
     """Write the documents of ``coded`` (``key`` and ``codes``) to a new ``path``, in ascending order of ``key``.
 
+    ``id_bytes`` is the size of the ids in ``codes``; the files are the same for any size.
+
     Documents with the same key, and those without one (which come first), are
     ordered by a hash of their ids, so the files do not depend on how the input
     was partitioned.
     """
     spark = coded.sparkSession
-    by_rank = rank_ids(coded)
+    by_rank = rank_ids(coded, id_bytes)
     spark.createDataFrame(
         pa.table({"rank": np.arange(len(by_rank)), "id": by_rank.astype(np.int64)})
     ).coalesce(1).write.parquet(f"{path}/ids")
@@ -140,7 +150,7 @@ def write_token_files(coded: DataFrame, path: str, key: str = "doc_id") -> None:
         .sortWithinPartitions("key", "tie")
         .select(F.spark_partition_id().alias("part"), "key", "codes")
         # packed after the sort, since finding the ranges runs everything before it once more
-        .mapInArrow(lambda batches: _pack_blocks(batches, shared.value, kinds), BLOCKS)
+        .mapInArrow(lambda batches: _pack_blocks(batches, shared.value, kinds, id_bytes), BLOCKS)
         .write.option("compression", "zstd")
         .parquet(f"{path}/blocks")
     )
@@ -152,21 +162,23 @@ BLOCKS = (
 )
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, kinds: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(
+    batches: Iterator[pa.RecordBatch], ranks: np.ndarray, kinds: pa.Schema, id_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Pack the sorted documents of a partition in blocks of about BLOCK_TOKENS tokens.
 
-    ``ranks`` has the rank of each id.
+    ``ranks`` has the rank of each id, and ``id_bytes`` is the size of the ids in the documents.
     """
     keys: list[int | None] = []
     codes: list[bytes] = []
     part = before = tokens = block = 0
 
     def packed() -> pa.RecordBatch:
-        sizes = np.array([len(c) // 4 for c in codes], np.int64)
+        sizes = np.array([len(c) // id_bytes for c in codes], np.int64)
         room = -(-sizes // 4) * 4  # each document begins at a whole control byte
         shift = np.cumsum(room - sizes) - (room - sizes)
         filled = np.zeros(room.sum(), np.uint32)
-        filled[np.arange(tokens) + np.repeat(shift, sizes)] = ranks[np.frombuffer(b"".join(codes), "<u4")]
+        filled[np.arange(tokens) + np.repeat(shift, sizes)] = ranks[np.frombuffer(b"".join(codes), f"<u{id_bytes}")]
         row = (part, block, before, tokens, keys, sizes, *pack(filled))
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, kinds)], schema=kinds)
 
@@ -175,7 +187,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, kinds: pa
         keys += batch.column("key").to_pylist()
         more = batch.column("codes").to_pylist()
         codes += more
-        tokens += sum(map(len, more)) // 4
+        tokens += sum(map(len, more)) // id_bytes
         if tokens >= BLOCK_TOKENS:
             yield packed()
             keys, codes, before, tokens, block = [], [], before + tokens, 0, block + 1
@@ -224,9 +236,10 @@ def token_file_index_job(spark: SparkSession, base_dir: str, tokenizer_path: str
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = run_dir(spark, "token_files")
-    encode_texts(read_table(spark, base_dir, "documents"), tokenizer_path, end_id=2).write.option(
+    id_bytes = id_bytes_for(tokenizer_path, end_id=2)  # half the size is half the shuffle
+    encode_texts(read_table(spark, base_dir, "documents"), tokenizer_path, end_id=2, id_bytes=id_bytes).write.option(
         "compression", "zstd"
     ).parquet(f"{path}/encoded")
-    write_token_files(spark.read.parquet(f"{path}/encoded"), f"{path}/files")
+    write_token_files(spark.read.parquet(f"{path}/encoded"), f"{path}/files", id_bytes=id_bytes)
     stored = read_token_files(spark, f"{path}/files")
     return stored.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("codes").alias("ids_crc32"))

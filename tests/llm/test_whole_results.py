@@ -28,11 +28,13 @@ def test_perplexity_bands_reject_bad_texts_and_keep_good_ones(spark, data_root,
     assert shares[0] < 0.2 and shares[1] > 0.98
 
 
-def test_token_files_equal_the_tokenizer_on_whole_texts(spark, texts, tmp_path):
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_token_files_equal_the_tokenizer_on_whole_texts(spark, texts, tmp_path, id_bytes):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    token_files.write_token_files(token_files.encode_texts(texts, path, end_id=2), str(tmp_path / "files"))
+    coded = token_files.encode_texts(texts, path, end_id=2, id_bytes=id_bytes)
+    token_files.write_token_files(coded, str(tmp_path / "files"), id_bytes=id_bytes)
     found = token_files.read_token_files(spark, str(tmp_path / "files")).orderBy("start").collect()
     start = 0
     for r, source in zip(found, texts.orderBy("doc_id").collect(), strict=True):
@@ -42,6 +44,12 @@ def test_token_files_equal_the_tokenizer_on_whole_texts(spark, texts, tmp_path):
         start += len(ids)
 
 
+def test_ids_are_stored_in_two_bytes_only_if_all_fit():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert token_files.id_bytes_for(path, end_id=2) == 2
+    assert token_files.id_bytes_for(path, end_id=70_000) == 4
+
+
 def test_token_files_of_an_empty_table(spark, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(token_files.encode_texts(texts.limit(0), path, end_id=2), str(tmp_path / "files"))
