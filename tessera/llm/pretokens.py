@@ -1,4 +1,4 @@
-"""Encoding texts through a cache of space-separated chunks.
+"""Encoding texts through a cache of chunks that begin at spaces and line ends.
 
 Byte-level BPE tokenizers first split a text by a pattern and never merge across
 the splits. The pattern of the vocabularies used here always splits where a
@@ -21,23 +21,23 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: A space inside a run of white space, where cutting before each space would change the split.
-_INNER_SPACE = re.compile(r"\s \s|\s \Z")
+#: A space or line end inside a run of white space, where cutting before each of them would change the split.
+_INNER_SPACE = re.compile(r"\s[ \n](?:\s|\Z)")
 _CHUNK = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 
 
 def _chunk_names(text: str | None) -> list[str]:
     """Short names of the chunks of a text, made by one split for nearly every text.
 
-    A chunk after the first is named without its leading space. The first chunk,
-    which has none, ends in a space instead. Chunks of texts with unusual white
-    space are named by a space and the whole chunk.
+    A chunk after the first is named without its leading space, or with its leading
+    line end. The first chunk, which has neither, ends in a space instead. Chunks of
+    texts with unusual white space are named by a space and the whole chunk.
     """
     if not text:
         return []
     if _INNER_SPACE.search(text):
         return [" " + chunk for chunk in _CHUNK.findall(text)]
-    names = text.split(" ")
+    names = text.replace("\n", " \n").split(" ")
     names[0] += " "
     return names
 
@@ -45,6 +45,8 @@ def _chunk_names(text: str | None) -> list[str]:
 def _chunk_text(name: str) -> str:
     if name[:1] == " ":
         return name[1:]
+    if name[:1] == "\n":
+        return name
     return name[:-1] if name[-1:] == " " else " " + name
 
 
@@ -68,12 +70,12 @@ def encode_joined(tokenizer: Tokenizer, sizes: np.ndarray, chunks: list[str], at
     """The 32-bit token ids of each chunk, as if encoded alone.
 
     ``sizes`` has the number of bytes of each token. A tokenizer takes far less time for
-    a long text than for its words. So chunks that begin with one space and have no other
-    white space at their ends are joined, and the ids are cut where the chunks end.
+    a long text than for its words. So chunks that begin with one space or line end and have no
+    other white space at their ends are joined, and the ids are cut where the chunks end.
     """
     joined, alone = [], []
     for i, c in enumerate(chunks):
-        usual = len(c) > 1 and c[0] == " " and not c[1].isspace() and not c[-1].isspace()
+        usual = len(c) > 1 and c[0] in " \n" and not c[1].isspace() and not c[-1].isspace()
         (joined if usual else alone).append(i)
     runs = [joined[i : i + at_once] for i in range(0, len(joined), at_once)]
     coded = tokenizer.encode_batch_fast(["".join([chunks[i] for i in run]) for run in runs], add_special_tokens=False)
