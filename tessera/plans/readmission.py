@@ -171,11 +171,11 @@ def readmission_table(
     One aggregate over the joined training rows yields every column's missing
     fraction. The fill values are found by counting each value first, since
     descriptions are free text (ties go to the smallest). The joined rows are read
-    several times, so they are persisted - or, with ``store``, written there and
+    several times, so they are written to ``store`` (by default a new work folder) and
     read back, which also cuts the lineage.
     """
-    joined = joined_extracts(encounters, meds, patients)
-    joined = write_table(joined, store) if store else joined.persist()
+    store = store or run_dir(encounters.sparkSession, "readmission", "joined_extracts")
+    joined = write_table(joined_extracts(encounters, meds, patients), store)
     train = joined.where(F.col("dataset") == "train")
     cols = [c for c in joined.columns if c != KEY]
     fill_cols = [c for c in MODE_FILLED if c in joined.columns]

@@ -50,7 +50,7 @@ from tessera.operators.resampling import bootstrap_accuracy
 from tessera.operators.statistics import density_by_group
 from tessera.plans.readmission import KEY, NUMERIC_COLUMNS, SEED, clean_missing_text, distinct_key_counts, modelling_rows
 from tessera.sources import read_table
-from tessera.sources.tables import cut_lineage, replace_csv
+from tessera.sources.tables import cut_lineage, replace_csv, run_dir, write_table
 
 LABEL = "y"
 
@@ -347,10 +347,11 @@ def cohort_diagnoses(cohort: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rows(spark: SparkSession, base_dir: str, text: Sequence[str] = ()) -> DataFrame:
-    """Modelling rows with their counts and the ``text`` columns, persisted: every job here reads them in several passes."""
+    """Modelling rows with their counts and the ``text`` columns, stored: every job here reads them in several passes."""
     encounters = read_table(spark, base_dir, "encounters")
     columns = ["dataset", *NUMERIC_COLUMNS, *text]
-    return modelling_rows(encounters, read_table(spark, base_dir, "patients"), columns).persist()
+    rows = modelling_rows(encounters, read_table(spark, base_dir, "patients"), columns)
+    return write_table(rows, run_dir(spark, "readmission", "modelling_rows"))
 
 
 def numeric_missing_encoding_job(spark: SparkSession, base_dir: str) -> DataFrame:
