@@ -95,10 +95,13 @@ def household_table(households: DataFrame, consumers: DataFrame) -> DataFrame:
     Fill values are measured over the joined rows: the mode of each
     categorical column (ties to the smallest value) and the mean of age and
     home value. Age is rounded half to even after filling.
+
+    Both tables grow with the mailing, so the join is always a merge join: profiles are few codes and
+    compress so well that Spark would take their files for small and broadcast millions of rows.
     """
     hh = _blank_text_to_null(households)
     cp = _blank_text_to_null(consumers)
-    joined = hh.join(cp, "tmpID", "left").withColumn("home_value", parse_currency("EstHomeValue"))
+    joined = hh.join(cp.hint("merge"), "tmpID", "left").withColumn("home_value", parse_currency("EstHomeValue"))
     # One pass for all fill values; each mode keeps one counter per distinct
     # value of a low-cardinality attribute (ties go to the smallest value).
     fill = joined.agg(
@@ -141,7 +144,7 @@ def household_missing_profile(households: DataFrame, consumers: DataFrame) -> Da
     ``blank_count`` empty or white-space-only text; the fraction is of all
     joined rows. One aggregate covers every column.
     """
-    joined = households.join(consumers, "tmpID", "left")
+    joined = households.join(consumers.hint("merge"), "tmpID", "left")
     return profile_missing(joined).select("column_name", "missing_count", "missing_fraction", "blank_count")
 
 
