@@ -36,6 +36,7 @@ def joined_by_merge(df) -> bool:
 @pytest.mark.parametrize("job", [
     households.manager_magazine_totals_job,
     households.persona_top_states_job,
+    households.pet_owner_property_tenure_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
