@@ -123,11 +123,11 @@ def prospect_spend(households: DataFrame, consumers: DataFrame) -> DataFrame:
     """Every purchased profile that is no customer yet, with what customers of the same profile spend.
 
     A missing attribute is a value of its own. Profiles are few combinations, so their means are small.
+    The households are merged, not broadcast (see :func:`household_table`).
     """
     profile = [blank_to_null(c).alias(c) for c in PROFILE]
-    rows = consumers.select("tmpID", *profile).join(
-        households.select("tmpID", F.col("y_householdSpend").alias("spend"), F.lit(True).alias("customer")), "tmpID", "left"
-    )
+    customers = households.select("tmpID", F.col("y_householdSpend").alias("spend"), F.lit(True).alias("customer"))
+    rows = consumers.select("tmpID", *profile).join(customers.hint("merge"), "tmpID", "left")
     similar = rows.where("customer").groupBy(*[_c(c).alias(f"own_{c}") for c in PROFILE]).agg(
         F.count(F.lit(1)).alias("similar_customers"), F.avg("spend").alias("expected_spend")
     )

@@ -41,3 +41,10 @@ def joined_by_merge(df) -> bool:
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
+
+
+def test_customers_are_not_broadcast_to_prospects(spark, mailing):
+    tables = [spark.read.parquet(f"{mailing}/{name}.parquet") for name in ("households", "consumer_profiles")]
+    prospects = households.prospect_spend(*tables)
+    assert joined_by_merge(prospects)
+    assert [(r["tmpID"], r["similar_customers"], r["expected_spend"]) for r in prospects.collect()] == [(4, 2, 15.0)]
