@@ -38,6 +38,7 @@ def joined_by_merge(df) -> bool:
     households.persona_top_states_job,
     households.pet_owner_property_tenure_job,
     households.pet_owner_spend_trend_job,
+    households.young_family_age_profile_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
