@@ -39,6 +39,7 @@ def joined_by_merge(df) -> bool:
     households.pet_owner_property_tenure_job,
     households.pet_owner_spend_trend_job,
     households.young_family_age_profile_job,
+    households.young_family_top_ethnic_groups_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
