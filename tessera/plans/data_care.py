@@ -88,9 +88,9 @@ def encounter_level_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def household_data_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which household lacks which of the fields that are otherwise filled with an estimate."""
-    joined = read_table(spark, base_dir, "households").join(
-        read_table(spark, base_dir, "consumer_profiles").select("tmpID", "EthnicDescription", "HomeOwnerRenter"), "tmpID", "left"
-    )
+    profiles = read_table(spark, base_dir, "consumer_profiles").select("tmpID", "EthnicDescription", "HomeOwnerRenter")
+    # one profile per household: too many to broadcast, however small their files are
+    joined = read_table(spark, base_dir, "households").join(profiles.hint("merge"), "tmpID", "left")
 
     def gap(field: str) -> Column:
         if field == "EstHomeValue":
@@ -107,7 +107,9 @@ def household_donation_causes_job(spark: SparkSession, base_dir: str) -> DataFra
     """Donors of each charitable cause among the households, what they spend, and whether enough answers are known."""
     donations = read_table(spark, base_dir, "household_donations")
     causes = [c for c in donations.columns if c != "tmpID"]
-    joined = read_table(spark, base_dir, "households").select("tmpID", "y_householdSpend").join(donations, "tmpID", "left")
+    joined = read_table(spark, base_dir, "households").select("tmpID", "y_householdSpend").join(
+        donations.hint("merge"), "tmpID", "left"
+    )
     answers = F.array(*(F.struct(F.lit(c).alias("cause"), F.lower(strip_text(c)).alias("answer")) for c in causes))
     yes, no = F.col("answer") == "yes", F.col("answer") == "no"
     known = F.count_if(yes | no)
@@ -129,7 +131,7 @@ def medication_readmission_rates_job(spark: SparkSession, base_dir: str) -> Data
     """Share of readmitted encounters for every diabetes drug at each dosage level."""
     meds = read_table(spark, base_dir, "encounter_meds").distinct()
     drugs = [c for c in meds.columns if c not in ("tmpID", "change", "diabetesMed")]
-    joined = meds.join(read_table(spark, base_dir, "patients").select("tmpID", "readmitted_y"), "tmpID")
+    joined = meds.join(read_table(spark, base_dir, "patients").select("tmpID", "readmitted_y").hint("merge"), "tmpID")
     levels = F.array(*(F.struct(F.lit(c).alias("drug"), F.col(c).alias("dose")) for c in drugs))
     readmitted = F.coalesce(F.col("readmitted_y"), F.lit(False)).cast("int")
     return (

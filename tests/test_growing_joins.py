@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import households
+from tessera.plans import data_care, households
 
 HOUSEHOLDS = (
     "tmpID bigint, FirstName string, LastName string, Gender string, Age double, state string, county string, city string, "
@@ -40,6 +40,7 @@ def joined_by_merge(df) -> bool:
     households.pet_owner_spend_trend_job,
     households.young_family_age_profile_job,
     households.young_family_top_ethnic_groups_job,
+    data_care.household_data_gaps_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
