@@ -41,6 +41,7 @@ def joined_by_merge(df) -> bool:
     households.young_family_age_profile_job,
     households.young_family_top_ethnic_groups_job,
     data_care.household_data_gaps_job,
+    households.household_geo_points_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
