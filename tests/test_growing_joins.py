@@ -44,6 +44,7 @@ def joined_by_merge(df) -> bool:
     households.household_geo_points_job,
     households.management_networth_bands_job,
     households.occupation_counts_job,
+    households.persona_county_home_value_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
