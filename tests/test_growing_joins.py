@@ -46,6 +46,7 @@ def joined_by_merge(df) -> bool:
     households.occupation_counts_job,
     households.persona_county_home_value_job,
     households.persona_state_counts_job,
+    households.pet_owner_spend_by_age_band_job,
 ])
 def test_profiles_are_not_broadcast(spark, mailing, job):
     assert joined_by_merge(job(spark, mailing))
