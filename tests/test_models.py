@@ -192,3 +192,19 @@ def test_treatment_plan_agrees_with_long_encoders(spark):
         assert abs(wide[i]["lvl_catB"] - imp[i]) < 1e-12
     assert wide[95]["lvl_catP"] == 0.0 and wide[95]["lvl_catB"] == 0.0
     assert wide[2]["lvl_lev_NA"] == 1 and wide[9]["num_isBAD"] == 1
+
+
+def test_permutation_importance_scores_changed_rows_over_all_cores(spark):
+    n = 4000
+    df = spark.range(n).select((F.col("id") % 2).cast("double").alias("a"), F.lit(1.0).alias("b"), (F.col("id") % 2).cast("int").alias("y"))
+    scored = []
+
+    def score(rows):
+        scored.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows.withColumn("probability", F.col("a"))
+
+    imp = {r["feature"]: r for r in permutation_importance(df, ["a", "b"], score, "y").collect()}
+    # every row once, and the half whose donor differs in a; never for b, which is the same everywhere
+    assert sum(scored) == n + round(imp["a"]["error"] * n) < 2 * n
+    assert len(scored) >= spark.sparkContext.defaultParallelism
+    assert imp["b"]["importance"] == 0.0 == imp["a"]["base_error"]
