@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+
 from tessera.plans import readmission_models
 
 
@@ -12,3 +14,15 @@ def test_treated_rows_are_not_stored_before_they_are_returned(spark, small_dir,
     treated = readmission_models.readmission_treatment_plan_job(spark, small_dir)
     assert "age_clean" in treated.columns and treated.where("part = 'design'").isEmpty()
     assert len(stored) == 1 and "age_clean" not in stored[0]
+
+
+def test_fits_hold_few_rows_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(readmission_models, "FIT_TASK_ROWS", 10)
+    data = spark.range(1000).selectExpr("id AS tmpID", "if(id % 5 = 0, 'test', 'fit') AS part", "int(id % 2) AS y", "double(id) AS a_clean")
+    rows = readmission_models._stored_fit_rows(data.coalesce(1), ["a_clean"])
+    try:
+        sizes = [len(part) for part in rows.select("tmpID").rdd.glom().collect()]
+        assert sum(sizes) == 800 and len(sizes) == 80 and max(sizes) < 40
+        assert rows.storageLevel == StorageLevel.DISK_ONLY
+    finally:
+        rows.unpersist()
