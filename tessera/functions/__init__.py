@@ -8,6 +8,7 @@ from tessera.functions.expressions import (
     format_percent,
     label_when,
     missing_text_to_null,
+    missing_texts_to_null,
     parse_currency,
     parse_percent,
     recode,
@@ -25,6 +26,7 @@ __all__ = [
     "format_percent",
     "label_when",
     "missing_text_to_null",
+    "missing_texts_to_null",
     "parse_currency",
     "parse_percent",
     "recode",
