@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tessera.functions import missing_text_to_null, missing_texts_to_null
+from tessera.operators import features
+from tessera.operators.sampling import in_first_part, split_rows
 from tessera.plans import readmission, readmission_models
 
 
@@ -60,3 +62,35 @@ def test_missing_texts_of_an_array_are_those_of_single_columns(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = rows.select(missing_text_to_null("t").alias("one"), F.get(missing_texts_to_null(F.array("t")), F.lit(0)).alias("all"))
     assert [r["all"] for r in found.collect()] == [r["one"] for r in found.collect()]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wide_rows_are_split_without_a_join(spark, small_dir):
+    rows = readmission_models.labelled_table(spark, small_dir)
+    assert "Join" not in _plan(rows)
+    ids = rows.where("dataset = 'train'").select("tmpID").distinct()
+    split = {r["tmpID"]: r["part"] for r in split_rows(ids, "tmpID", 0.1, 42).collect()}
+    assert {r["tmpID"]: r["part"] for r in rows.where("dataset = 'train'").select("tmpID", "part").collect()} == split
+
+
+def test_a_key_condition_splits_as_rows_are_split(spark):
+    for n, fraction in ((0, 0.5), (1, 0.1), (7, 0.5), (1000, 0.1), (1000, 1.0)):
+        ids = spark.range(n).withColumnRenamed("id", "k")
+        first = {r["k"] for r in split_rows(ids, "k", fraction).where("part = 'design'").collect()}
+        assert {r["k"] for r in ids.where(in_first_part(ids, "k", fraction)).collect()} == first
+
+
+def test_few_rare_levels_are_looked_up_without_hashing_whole_rows(spark, monkeypatch):
+    data = spark.range(4000).selectExpr("id", "int(id % 3 = 0) AS y", "concat('v', id % 97) AS c", "id % 5 AS a")
+    found = []
+    for limit in (features.BROADCAST_ROWS, 10):
+        monkeypatch.setattr(features, "BROADCAST_ROWS", limit)
+        plan = features.TreatmentPlan(["a"], ["c"], "y").fit(data)
+        assert plan.many == ["c"]
+        treated = plan.transform(data, ["id"])
+        assert ("xxhash64" in _plan(treated)) == (limit == 10)
+        found.append(sorted(map(tuple, treated.collect())))
+    assert found[0] == found[1] and len(found[0]) == 4000
