@@ -94,3 +94,12 @@ def test_few_rare_levels_are_looked_up_without_hashing_whole_rows(spark, monkeyp
         assert ("xxhash64" in _plan(treated)) == (limit == 10)
         found.append(sorted(map(tuple, treated.collect())))
     assert found[0] == found[1] and len(found[0]) == 4000
+
+
+def test_unseen_rows_are_counted_by_leaf_before_pruning(spark):
+    scored = spark.range(500).selectExpr("id AS tmpID", "double(id % 2) AS label", "double(id % 3) AS leaf0", "double(id % 4) AS leaf1")
+    counts = readmission_models.unseen_leaves(scored, 2, 42).collect()
+    assert len(counts) == 6 + 4
+    for r in range(2):
+        unseen = scored.where(readmission_models.draws_of("tmpID", r, 42) == 0).count()
+        assert sum(c["n"] for c in counts if c["tree"] == r) == unseen
