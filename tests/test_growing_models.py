@@ -103,3 +103,12 @@ def test_unseen_rows_are_counted_by_leaf_before_pruning(spark):
     for r in range(2):
         unseen = scored.where(readmission_models.draws_of("tmpID", r, 42) == 0).count()
         assert sum(c["n"] for c in counts if c["tree"] == r) == unseen
+
+
+def test_tree_rules_store_only_what_trees_split_on(spark, small_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(readmission_models, "tree_rules_table", lambda treated, names: given.append((treated.columns, names)))
+    readmission_models.readmission_tree_rules_job(spark, small_dir)
+    columns, names = given[0]
+    assert columns == ["tmpID", "dataset", "part", "y", *names]
+    assert names and all(name.endswith(("_clean", "_catB")) for name in names)
