@@ -105,6 +105,18 @@ def test_unseen_rows_are_counted_by_leaf_before_pruning(spark):
         assert sum(c["n"] for c in counts if c["tree"] == r) == unseen
 
 
+def test_forest_scores_the_holdout_once(spark, monkeypatch):
+    measured = []
+    area = readmission_models.roc_area
+    monkeypatch.setattr(readmission_models, "fit_forest", lambda *_: [])
+    monkeypatch.setattr(readmission_models, "forest_scores", lambda _, rows, *__, **___: rows.withColumn("probability", F.col("a") / 10))
+    monkeypatch.setattr(readmission_models, "roc_area", lambda df, *a: measured.append(df) or area(df, *a))
+    rows = spark.range(100).selectExpr("id AS tmpID", "if(id % 5 = 0, 'test', 'fit') AS part", "int(id % 2) AS y", "double(id % 10) AS a")
+    report = readmission_models.forest_report(rows, ["a"]).first()
+    assert report["holdout_rows"] == 20 and report["out_of_bag_rows"] == 80
+    assert measured[0].columns == ["y", "probability"] and measured[0].inputFiles()
+
+
 def test_tree_rules_store_only_what_trees_split_on(spark, small_dir, monkeypatch):
     given = []
     monkeypatch.setattr(readmission_models, "tree_rules_table", lambda treated, names: given.append((treated.columns, names)))
